@@ -6,7 +6,7 @@ carry NULLs, repeated rows and repeated keys.
 
 import pytest
 
-from larder.plans import catalog, checks, feed, loads, models, reference_sql, reference_sql_names
+from larder.plans import catalog, checks, feed, history, jobs, lake, loads, models, reference_sql, reference_sql_names
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir, duckdb_connection
 
@@ -55,6 +55,17 @@ QUERIES = {
     "fetch_run_outcomes": feed.fetch_run_outcomes_query,
     "run_row_counts": feed.run_row_counts_query,
     "page_request_gaps": feed.page_request_gaps_query,
+    "product_history_scd2": history.product_history_scd2_query,
+    "grade_change_events": history.grade_change_events_query,
+    "merge_batches_into_current": history.merge_batches_into_current_query,
+    "incremental_load_cursor": history.incremental_load_cursor_query,
+    "dim_change_audit": history.dim_change_audit_query,
+    "lake_backfill_by_day": lake.lake_backfill_by_day_query,
+    "lake_range_read": lake.lake_range_read_query,
+    "lake_replay_loads": lake.lake_replay_loads_query,
+    "extract_and_load": jobs.extract_and_load_query,
+    "ingest_to_lake": jobs.ingest_to_lake_query,
+    "run_models": jobs.run_models_query,
 }
 
 FOLDERS = ("sf0.01", "odd")
@@ -65,7 +76,8 @@ def test_every_reference_sql_has_a_query():
     assert not missing, missing
 
 
-EXTRA_QUERIES: set[str] = set()
+# Queries whose starting state is built outside the library; they are compared elsewhere.
+EXTRA_QUERIES = {"load_lake_day", "daily_refresh", "lake_compaction"}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
