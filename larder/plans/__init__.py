@@ -27,9 +27,13 @@ def reference_sql(name: str) -> str:
         return text
     fragments = [_read(f"_{f}") for f in lines[0][len("-- uses:"):].split()]
     body = "\n".join(lines[1:]).strip()
+    head = "WITH "
     if body[:4].upper() == "WITH":
-        return "WITH " + ",\n".join(fragments) + ",\n" + body[4:].lstrip()
-    return "WITH " + ",\n".join(fragments) + "\n" + body
+        body = body[4:].lstrip()
+        if body[:9].upper() == "RECURSIVE":
+            head, body = "WITH RECURSIVE ", body[9:].lstrip()
+        return head + ",\n".join(fragments) + ",\n" + body
+    return head + ",\n".join(fragments) + "\n" + body
 
 
 def reference_sql_names() -> list[str]:

@@ -6,7 +6,19 @@ carry NULLs, repeated rows and repeated keys.
 
 import pytest
 
-from larder.plans import catalog, checks, feed, history, jobs, lake, loads, models, reference_sql, reference_sql_names
+from larder.plans import (
+    catalog,
+    checks,
+    feed,
+    graphs,
+    history,
+    jobs,
+    lake,
+    loads,
+    models,
+    reference_sql,
+    reference_sql_names,
+)
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir, duckdb_connection
 
@@ -66,6 +78,8 @@ QUERIES = {
     "extract_and_load": jobs.extract_and_load_query,
     "ingest_to_lake": jobs.ingest_to_lake_query,
     "run_models": jobs.run_models_query,
+    "product_identity_clusters": graphs.product_identity_clusters_query,
+    "category_tree_levels": graphs.category_tree_levels_query,
 }
 
 FOLDERS = ("sf0.01", "odd")
