@@ -18,6 +18,7 @@ from larder.plans import (
     models,
     reference_sql,
     reference_sql_names,
+    streams,
 )
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir, duckdb_connection
@@ -80,6 +81,11 @@ QUERIES = {
     "run_models": jobs.run_models_query,
     "product_identity_clusters": graphs.product_identity_clusters_query,
     "category_tree_levels": graphs.category_tree_levels_query,
+    "stream_lake_to_table": streams.stream_lake_to_table_query,
+    "stream_pages_to_raw": streams.stream_pages_to_raw_query,
+    "stream_current_products": streams.stream_current_products_query,
+    "stream_daily_volume": streams.stream_daily_volume_query,
+    "stream_fetch_monitor": streams.stream_fetch_monitor_query,
 }
 
 FOLDERS = ("sf0.01", "odd")
