@@ -1,15 +1,30 @@
 """Expressions over raw feed page bodies (JSON text).
 
-A body is parsed once into Spark's VARIANT type, which keeps JSON types
-(string, number, boolean, array, object, null) so that a page can be classified
-and its records typed without a second parse.
+A body is parsed into Spark's VARIANT type to classify it: VARIANT keeps the
+JSON types (string, number, boolean, array, object, null), so a missing
+``products`` key, a JSON null and a non-array value can be told apart, and
+invalid or cut-off text parses to NULL.  Records of usable pages are then read
+with ``from_json`` and a declared schema, which is much faster than extracting
+each field from VARIANT.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.schema import RECORD_FIELDS, RECORD_TYPES
 
+# White space characters a blank body may consist of.
+_BLANK = " \t\n\r\f\u000b\u00a0"
+
+# Each record field read as JSON text: numbers keep their decimal text, strings are unescaped.
+_RECORD_TEXT_SCHEMA = T.StructType(
+    [
+        T.StructField(f, T.ArrayType(T.StringType()) if isinstance(RECORD_TYPES[f], T.ArrayType) else T.StringType())
+        for f in RECORD_FIELDS
+    ]
+)
+
 # Page body states.
 EMPTY = "empty"
 OK = "ok"
@@ -23,7 +38,7 @@ USABLE_STATES = (OK, NO_PRODUCTS)
 
 def is_blank(body: Column) -> Column:
     """True for a NULL body, a zero-length body or one of only white space."""
-    return body.isNull() | (F.length(F.regexp_replace(body, r"(?U)\s", "")) == 0)
+    return body.isNull() | (F.length(F.btrim(body, F.lit(_BLANK))) == 0)
 
 
 def parse_body(body: Column) -> Column:
@@ -36,26 +51,58 @@ def products_value(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.products", "variant")
 
 
-def body_state(body: Column, doc: Column) -> Column:
-    """Classify a page body as empty, ok, no_products, products_null or invalid."""
+def is_object_text(body: Column) -> Column:
+    """For valid JSON text: true when it is an object (its first non-blank character is '{')."""
+    return F.ltrim(body, F.lit(_BLANK)).startswith("{")
+
+
+def record_array(body: Column) -> Column:
+    """The ``products`` array of a body as typed records; NULL unless ``products`` is an array.
+
+    The whole body is read with one declared schema.  If that fails because some
+    element is not an object, the elements are read one by one instead, and a
+    non-object element gives a record of NULL fields.
+    """
+    typed = F.from_json(body, T.StructType([T.StructField("products", T.ArrayType(_RECORD_TEXT_SCHEMA))]))
+    one_by_one = F.transform(product_texts(body), lambda e: F.from_json(e, _RECORD_TEXT_SCHEMA))
+    return F.coalesce(typed["products"], one_by_one)
+
+
+def body_state(body: Column, doc: Column, records: Column) -> Column:
+    """Classify a page body as empty, ok, no_products, products_null or invalid.
+
+    ``doc`` is the body parsed to VARIANT and ``records`` its :func:`record_array`.
+    """
     products = products_value(doc)
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    is_object = doc.isNotNull() & is_object_text(body)
     return (
         F.when(is_blank(body), F.lit(EMPTY))
-        .when(is_object & products.isNull(), F.lit(NO_PRODUCTS))
-        .when(is_object & F.is_variant_null(products), F.lit(PRODUCTS_NULL))
-        .when(is_object & F.schema_of_variant(products).startswith("ARRAY"), F.lit(OK))
+        .when(~is_object, F.lit(INVALID))
+        .when(products.isNull(), F.lit(NO_PRODUCTS))
+        .when(F.is_variant_null(products), F.lit(PRODUCTS_NULL))
+        .when(records.isNotNull(), F.lit(OK))
         .otherwise(F.lit(INVALID))
     )
 
 
+def typed_fields(record: Column) -> list[Column]:
+    """The eleven record fields of a parsed record, numbers read from their JSON text, in request order."""
+    cols = []
+    for f in RECORD_FIELDS:
+        value = record[f]
+        if isinstance(RECORD_TYPES[f], T.LongType):
+            value = value.try_cast("bigint")
+        cols.append(value.alias(f))
+    return cols
+
+
 def product_elements(doc: Column) -> Column:
     """The ``products`` array of a parsed body as ``array<variant>`` (NULL unless an array)."""
     return F.try_variant_get(doc, "$.products", "array<variant>")
 
 
 def record_field(element: Column, field: str) -> Column:
-    """One typed record field of a product element.
+    """One typed record field of a product element held as VARIANT.
 
     A missing key or a JSON null gives NULL; a number given for a text field
     becomes its decimal text, and numeric text for a number field becomes the
@@ -65,10 +112,15 @@ def record_field(element: Column, field: str) -> Column:
 
 
 def record_columns(element: Column) -> list[Column]:
-    """The eleven typed record fields of a product element, in request order."""
+    """The eleven typed record fields of a product element held as VARIANT, in request order."""
     return [record_field(element, f).alias(f) for f in RECORD_FIELDS]
 
 
+def product_texts(body: Column) -> Column:
+    """The elements of a body's ``products`` array as JSON text (``array<string>``)."""
+    return F.from_json(body, "struct<products: array<string>>")["products"]
+
+
 def element_members(element: Column) -> Column:
     """Members of a record object as ``map<string, variant>``; NULL for non-objects."""
     return F.when(

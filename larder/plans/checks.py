@@ -16,6 +16,7 @@ from larder.operators.quality import (
 from larder.plans.models import dim_products, stg_products
 from larder.schema import ACCEPTED_GRADES, RAW_COLUMNS
 from larder.sources.tables import raw_products, read_table
+from larder.workspace import new_work_dir
 
 
 def check_unique_product_id_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +135,28 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+def write_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write the clean rows and, separately, the quarantined rows with their reasons.
+
+    Both come from one pass over the raw rows: each row is marked once and
+    written to exactly one of the two outputs.
+    """
+    marked = row_issues(raw).withColumn("quarantined", F.size("reasons") > 0)
+    marked.write.partitionBy("quarantined").parquet(f"{quarantine_path}/split")
+    split = raw.sparkSession.read.parquet(f"{quarantine_path}/split")
+    split.where(~F.col("quarantined")).select(*RAW_COLUMNS).write.parquet(clean_path)
+    split.where(F.col("quarantined")).drop("quarantined").write.parquet(f"{quarantine_path}/rows")
+
+
 def quarantine_invalid_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows failing a row-level error check, with the sorted list of failed rules."""
-    return quarantine_split(raw_products(spark, data_dir))[1]
+    """Raw rows failing a row-level error check, with the sorted list of failed rules.
+
+    The clean rows and the quarantined rows are written as two tables in the
+    job's work folder; the quarantine is read back.
+    """
+    work = new_work_dir(spark, "quarantine")
+    write_quarantine(raw_products(spark, data_dir), f"{work}/clean", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine/rows").select(*RAW_COLUMNS, "reasons")
 
 
 def invalid_timestamp_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,14 @@ def page_record_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_envelope_unnest_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed record row per products-array element of every received page."""
-    return unnest_records(_pages(spark, data_dir), "page_id", "run_id", "page")
+    """One typed record row per products-array element of every received page.
+
+    Pages that cannot be parsed are written to a quarantine table (page_id,
+    run_id, page, reason) in the job's work folder.
+    """
+    pages = _pages(spark, data_dir)
+    quarantined_pages(pages).write.parquet(new_work_dir(spark, "page-quarantine"))
+    return unnest_records(pages, "page_id", "run_id", "page")
 
 
 def page_quarantine_query(spark: SparkSession, data_dir: str) -> DataFrame:

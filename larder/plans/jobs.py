@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from larder.jobs.extract import extract_and_load, ingest_run_to_lake, landed_batch
 from larder.jobs.transform import ModelNames, run_models
 from larder.plans.feed import run_row_counts_query
+from larder.plans.models import dim_products_current, stg_products, stg_view_sql
 from larder.sinks.lake import lake_schema, read_lake
-from larder.sources.tables import read_table
+from larder.sinks.tables import publish_table, publish_view
+from larder.sources.tables import raw_products, read_table
 from larder.workspace import new_database_name, new_work_dir
 
 
@@ -77,11 +79,44 @@ def read_lake_empty(spark: SparkSession) -> DataFrame:
 def run_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the raw table over the raw product files, build the models, return the published dimension."""
     work = new_work_dir(spark, "models")
-    raw_ns, staging, marts = new_database_name("raw"), new_database_name("staging"), new_database_name("marts")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {raw_ns} LOCATION '{work}/{raw_ns}.db'")
-    raw_table = f"{raw_ns}.products"
-    spark.sql(
-        f"CREATE TABLE {raw_table} USING parquet LOCATION '{data_dir.rstrip('/')}/raw_products.parquet'"
-    )
+    raw_table = declare_raw_table(spark, data_dir, work)
+    staging, marts = new_database_name("staging"), new_database_name("marts")
     names = ModelNames(staging, marts)
     return run_models(spark, raw_table, names, f"{work}/{staging}.db", f"{work}/{marts}.db")
+
+
+def declare_raw_table(spark: SparkSession, data_dir: str, work: str) -> str:
+    """Declare a catalog table over the raw product files (nothing is copied) in a new namespace."""
+    namespace = new_database_name("raw")
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION '{work}/{namespace}.db'")
+    table = f"{namespace}.products"
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{data_dir.rstrip('/')}/raw_products.parquet'")
+    return table
+
+
+def _new_namespace(spark: SparkSession, prefix: str, work: str) -> str:
+    namespace = new_database_name(prefix)
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION '{work}/{namespace}.db'")
+    return namespace
+
+
+def stg_products_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging view over the raw table and read it (later appends show through)."""
+    work = new_work_dir(spark, "staging")
+    raw_table = declare_raw_table(spark, data_dir, work)
+    view = f"{_new_namespace(spark, 'staging', work)}.stg_products"
+    publish_view(spark, view, stg_view_sql(raw_table))
+    return spark.table(view)
+
+
+def dim_products_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the staging view, publish the product dimension table and read the table."""
+    return run_models_query(spark, data_dir)
+
+
+def dim_products_current_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the one-row-per-product dimension as a table rebuilt on each run; read the table."""
+    work = new_work_dir(spark, "marts")
+    table = f"{_new_namespace(spark, 'marts', work)}.dim_products_current"
+    publish_table(spark, dim_products_current(stg_products(raw_products(spark, data_dir))), table)
+    return spark.table(table)

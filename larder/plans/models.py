@@ -88,11 +88,13 @@ def dim_products_current(stg: DataFrame) -> DataFrame:
     return dim_products(current_products(stg))
 
 
-def stg_products_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_products_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging model over the raw files, without publishing it."""
     return stg_products(raw_products(spark, data_dir))
 
 
-def dim_products_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension over the raw files, without publishing it."""
     return dim_products(stg_products(raw_products(spark, data_dir)))
 
 
@@ -100,10 +102,6 @@ def latest_product_snapshot_query(spark: SparkSession, data_dir: str) -> DataFra
     return latest_product_snapshot(stg_products(raw_products(spark, data_dir)))
 
 
-def dim_products_current_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim_products_current(stg_products(raw_products(spark, data_dir)))
-
-
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current staged row per product (without counts), the base of the catalog reports."""
     return current_products(stg_products(raw_products(spark, data_dir)))

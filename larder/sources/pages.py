@@ -14,25 +14,29 @@ from larder.functions.feed import (
     OK,
     USABLE_STATES,
     body_state,
+    is_blank,
     parse_body,
     product_elements,
-    record_columns,
+    record_array,
+    typed_fields,
 )
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed body), ``body_state`` and ``n_records`` to page rows."""
-    parsed = pages.withColumn("doc", parse_body(F.col("body")))
-    parsed = parsed.withColumn("body_state", body_state(F.col("body"), F.col("doc")))
+    """Add ``doc`` (body as VARIANT), ``records`` (typed products array), ``body_state`` and ``n_records``."""
+    parsed = pages.withColumn("doc", parse_body(F.col("body"))).withColumn(
+        "records", F.when(~is_blank(F.col("body")), record_array(F.col("body")))
+    )
+    parsed = parsed.withColumn("body_state", body_state(F.col("body"), F.col("doc"), F.col("records")))
     n = (
-        F.when(F.col("body_state") == OK, F.array_size(product_elements(F.col("doc"))).cast("long"))
+        F.when(F.col("body_state") == OK, F.array_size("records").cast("long"))
         .when(F.col("body_state") == NO_PRODUCTS, F.lit(0).cast("long"))
     )
     return parsed.withColumn("n_records", n)
 
 
 def page_elements(classified: DataFrame, *keep: str) -> DataFrame:
-    """One row per products-array element of usable pages: ``keep`` columns, ``record_index``, ``element``."""
+    """One row per products-array element of usable pages: ``keep`` columns, ``record_index``, ``element`` (VARIANT)."""
     ok = classified.where(F.col("body_state") == OK)
     return ok.select(
         *keep, F.posexplode(product_elements(F.col("doc"))).alias("record_index", "element")
@@ -41,8 +45,9 @@ def page_elements(classified: DataFrame, *keep: str) -> DataFrame:
 
 def unnest_records(classified: DataFrame, *keep: str) -> DataFrame:
     """Typed record rows (the eleven feed fields) of every usable page, with ``keep`` columns."""
-    elements = page_elements(classified, *keep)
-    return elements.select(*keep, "record_index", *record_columns(F.col("element")))
+    ok = classified.where(F.col("body_state") == OK)
+    elements = ok.select(*keep, F.posexplode("records").alias("record_index", "record"))
+    return elements.select(*keep, F.col("record_index").cast("int").alias("record_index"), *typed_fields(F.col("record")))
 
 
 def quarantined_pages(classified: DataFrame) -> DataFrame:

@@ -24,10 +24,10 @@ from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir, duckdb_connection
 
 QUERIES = {
-    "stg_products": models.stg_products_query,
-    "dim_products": models.dim_products_query,
+    "stg_products": jobs.stg_products_query,
+    "dim_products": jobs.dim_products_query,
     "latest_product_snapshot": models.latest_product_snapshot_query,
-    "dim_products_current": models.dim_products_current_query,
+    "dim_products_current": jobs.dim_products_current_query,
     "check_unique_product_id": checks.check_unique_product_id_query,
     "check_not_null_product_name": checks.check_not_null_product_name_query,
     "check_accepted_grades": checks.check_accepted_grades_query,
