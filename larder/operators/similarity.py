@@ -1,49 +1,122 @@
-"""Near-duplicate text search with MinHash locality-sensitive hashing, built from Spark expressions.
+"""Exact near-duplicate text search: every pair of texts within an edit-similarity threshold.
 
-Each distinct text gets character-shingle MinHash signatures computed inside
-its own row (no shuffle); signatures are cut into bands, and texts sharing a
-band bucket become candidate pairs through an equi-join on (band, bucket).
-Candidates are then verified with the exact Levenshtein distance.  Identical
-texts are merged before any of this, so a text repeated many times is one row.
+Similarity is ``1 - levenshtein(a, b) / length of the longer text``.  Pairs are
+found with a q-gram prefix filter, which never misses a qualifying pair:
+
+- Each text is cut into overlapping character q-grams, numbered by occurrence
+  so repeated grams stay distinct tokens.  One edit destroys at most q of a
+  text's grams, so two texts within ``k`` edits share at least
+  ``grams - q * k`` tokens.
+- Tokens are ordered rarest first over the whole input.  Two texts sharing
+  that many tokens must share one of the first ``q * k + 1`` tokens of each
+  (their prefixes), so only texts with a common prefix token, and a length
+  the threshold allows, are compared.
+- Candidates are verified with Spark's bounded Levenshtein distance.
+
+Identical texts are expected to be merged by the caller, so a text repeated on
+many rows is one row here.  Everything is built from Spark expressions, joins
+and one window over each text's own tokens; rare prefix tokens keep the join
+groups small.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHINGLE = 3
-BANDS = 10
-ROWS_PER_BAND = 3
+GRAM = 2
+# Guards the floor() of the length and edit bounds against floating-point rounding; larger bounds are always safe.
+_EPS = 1e-9
+
+
+def longest_partner(length: Column, min_similarity: float) -> Column:
+    """Longest text that can still reach ``min_similarity`` with a text of ``length``."""
+    return F.floor(length / F.lit(min_similarity) + F.lit(_EPS)).cast("int")
+
+
+def edit_budget(longer_length: Column, min_similarity: float) -> Column:
+    """Most edits allowed between two texts, given the longer one's length."""
+    return F.floor(longer_length * F.lit(1.0 - min_similarity) + F.lit(_EPS)).cast("int")
+
+
+def gram_tokens(text: Column, q: int = GRAM) -> Column:
+    """The text's q-grams as ``gram#occurrence`` tokens (the whole text when shorter than q)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - q + 1, F.lit(1)))
+    grams = F.transform(starts, lambda i: F.substring(text, i, q))
+    return F.transform(
+        grams,
+        lambda g, i: F.concat(g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")),
+    )
+
+
+def _prefix_tokens(texts: DataFrame, key: str, min_similarity: float, q: int) -> DataFrame:
+    """(key, length, token) for the rarest ``q * k + 1`` tokens of each text, plus whether the filter holds.
+
+    ``filterable`` is false when a text is so short for its edit budget that a
+    qualifying partner may share no gram at all; such a text keeps all tokens.
+    """
+    length = F.length(key)
+    budget = edit_budget(longest_partner(length, min_similarity), min_similarity)
+    n_grams = F.greatest(length - q + 1, F.lit(1))
+    base = texts.select(
+        F.col(key).alias("key"),
+        length.alias("length"),
+        F.least(n_grams, budget * q + 1).alias("prefix"),
+        (n_grams - budget * q >= 1).alias("filterable"),
+        F.explode(gram_tokens(F.col(key), q)).alias("token"),
+    )
+    frequency = base.groupBy("token").agg(F.count(F.lit(1)).alias("frequency"))
+    order = Window.partitionBy("key").orderBy("frequency", "token")
+    return (
+        base.join(frequency, "token")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= F.col("prefix"))
+        .select("key", "length", "filterable", "token")
+    )
 
 
-def shingles(text: Column, size: int = SHINGLE) -> Column:
-    """Distinct character n-grams of a text (the whole text when shorter than n)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size)))
+def _partner_lengths(length: Column, min_similarity: float) -> Column:
+    """Lengths a partner at least as long may have."""
+    return F.explode(F.sequence(length, F.greatest(length, longest_partner(length, min_similarity))))
 
 
-def signature(shingle_set: Column, n_hashes: int) -> Column:
-    """MinHash signature: per seed, the smallest 64-bit hash over the shingles."""
-    return F.array(*[F.array_min(F.transform(shingle_set, lambda s, j=j: F.xxhash64(F.lit(j), s))) for j in range(n_hashes)])
+def candidate_pairs(texts: DataFrame, key: str, min_similarity: float, q: int = GRAM) -> DataFrame:
+    """Distinct (short, long) pairs that the prefix and length filters cannot rule out."""
+    prefixes = _prefix_tokens(texts, key, min_similarity, q)
+    probe = prefixes.select(
+        F.col("key").alias("key_a"),
+        F.col("length").alias("length_a"),
+        "token",
+        _partner_lengths(F.col("length"), min_similarity).alias("length"),
+    )
+    index = prefixes.select(F.col("key").alias("key_b"), "length", "token")
+    by_token = probe.join(index, ["token", "length"])
 
+    # Texts too short for the gram bound are compared with every other such text of an allowed length.
+    short = prefixes.where(~F.col("filterable")).select("key", "length").distinct()
+    short_probe = short.select(
+        F.col("key").alias("key_a"),
+        F.col("length").alias("length_a"),
+        _partner_lengths(F.col("length"), min_similarity).alias("length"),
+    )
+    by_length = short_probe.join(short.select(F.col("key").alias("key_b"), "length"), "length")
 
-def candidate_pairs(texts: DataFrame, key: str, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """Pairs (key_a < key_b) of distinct texts sharing at least one band bucket."""
-    sig = texts.select(key, signature(shingles(F.col(key)), bands * rows).alias("sig"))
-    buckets = sig.select(
-        key,
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-        ).alias("band", "bucket"),
+    pairs = by_token.select("key_a", "key_b", "length_a", "length").unionByName(
+        by_length.select("key_a", "key_b", "length_a", "length")
     )
-    a = buckets.select(F.col(key).alias("key_a"), "band", "bucket")
-    b = buckets.select(F.col(key).alias("key_b"), "band", "bucket")
-    return a.join(b, ["band", "bucket"]).where(F.col("key_a") < F.col("key_b")).select("key_a", "key_b").distinct()
+    ordered = (F.col("length_a") < F.col("length")) | (F.col("key_a") < F.col("key_b"))
+    return pairs.where(ordered).select("key_a", "key_b").distinct()
 
 
 def near_duplicates(texts: DataFrame, key: str, min_similarity: float) -> DataFrame:
-    """Verified pairs with similarity = 1 - levenshtein / longer length, at least ``min_similarity``."""
-    pairs = candidate_pairs(texts, key)
-    distance = F.levenshtein("key_a", "key_b")
+    """All pairs (key_a < key_b) of distinct texts with similarity at least ``min_similarity``."""
+    if not 0.0 < min_similarity <= 1.0:
+        raise ValueError("min_similarity must be in (0, 1]")
+    pairs = candidate_pairs(texts.select(key).distinct(), key, min_similarity)
     longest = F.greatest(F.length("key_a"), F.length("key_b"))
-    similarity = F.lit(1.0) - distance / longest
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
+    distance = F.call_function("levenshtein", F.col("key_a"), F.col("key_b"), edit_budget(longest, min_similarity))
+    verified = pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
+    similarity = F.lit(1.0) - F.col("distance") / longest
+    return verified.select(
+        F.least("key_a", "key_b").alias("key_a"),
+        F.greatest("key_a", "key_b").alias("key_b"),
+        similarity.alias("similarity"),
+    ).where(F.col("similarity") >= min_similarity)

@@ -143,7 +143,7 @@ def write_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> N
     """
     marked = row_issues(raw).withColumn("quarantined", F.size("reasons") > 0)
     marked.write.partitionBy("quarantined").parquet(f"{quarantine_path}/split")
-    split = raw.sparkSession.read.parquet(f"{quarantine_path}/split")
+    split = raw.sparkSession.read.schema(marked.schema).parquet(f"{quarantine_path}/split")
     split.where(~F.col("quarantined")).select(*RAW_COLUMNS).write.parquet(clean_path)
     split.where(F.col("quarantined")).drop("quarantined").write.parquet(f"{quarantine_path}/rows")
 

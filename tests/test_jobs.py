@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.jobs.extract import RunFailed, extract_and_load, ingest_run_to_lake, landed_batch
+from larder.jobs import transform
 from larder.jobs.transform import ModelNames, run_models
 from larder.schema import RAW_SCHEMA
 from larder.sinks.lake import day_dir, read_lake, write_days
@@ -126,7 +127,7 @@ def raw_row(pid, stamp="2026-01-05T08:00:00+00:00", name="Name"):
     return (pid, name, "Brand", "Cat, Sub", "1 kg", "a", "b", ["en:france"], "Shop", 1, 2, stamp)
 
 
-def test_failed_rebuild_keeps_the_previous_mart(spark):
+def test_failed_rebuild_keeps_the_previous_mart(spark, monkeypatch):
     work = fresh_dir()
     suffix = uuid.uuid4().hex[:8]
     raw_ns, names = f"raw_{suffix}", ModelNames(f"staging_{suffix}", f"marts_{suffix}")
@@ -140,8 +141,16 @@ def test_failed_rebuild_keeps_the_previous_mart(spark):
     assert spark.table(names.stg).count() == 3  # the view shows the append at once
     assert spark.table(names.dim).count() == 2  # the table only after the next run
 
-    # A made-up stamp that cannot be parsed makes the rebuild fail.
+    # A made-up stamp that cannot be parsed is an error wherever the staged stamp is read.
     append_rows(spark, spark.createDataFrame([raw_row("4", stamp="not a time")], RAW_SCHEMA), table, RAW_SCHEMA)
+    with pytest.raises(Exception):
+        spark.table(names.stg).select("ingested_at").collect()
+
+    # A rebuild that fails while its rows are written leaves the published mart as it was.
+    def failing_dimension(stg):
+        return stg.select(F.raise_error(F.lit("rebuild failed")).cast("string").alias("product_id"))
+
+    monkeypatch.setattr(transform, "dim_products", failing_dimension)
     with pytest.raises(Exception):
         run_models(spark, table, names)
     assert sorted(r.product_id for r in spark.table(names.dim).collect()) == ["1", "2"]

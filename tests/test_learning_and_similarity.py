@@ -1,13 +1,21 @@
 """Near-duplicate search and the grade predictor, checked by verification and held-out accuracy."""
 
+import collections
+import math
+import random
+
 from pyspark.sql import functions as F
 
 from larder.operators.similarity import near_duplicates
-from larder.plans.models import current_products, stg_products
-from larder.plans.prediction import grade_label, predict_grades, train_grade_model
+from larder.plans.prediction import (
+    HASH_FEATURES,
+    grade_features,
+    nutriscore_predictor_query,
+    predict_grades,
+    train_grade_model,
+)
 from larder.plans.text import near_duplicate_names_query
 from larder.schema import LETTER_GRADES
-from larder.sources.tables import raw_products
 from tests.conftest import data_dir
 
 
@@ -40,6 +48,24 @@ def test_near_duplicates_are_verified_and_obvious_pairs_found(spark):
     assert all("eau minerale" not in p for p in pairs)
 
 
+def test_near_duplicates_equal_all_pairs_by_brute_force(spark):
+    rng = random.Random(11)
+    texts = {"".join(rng.choice("aab c") for _ in range(rng.randint(1, 14))) for _ in range(300)}
+    texts |= {"abab" * 3, "abab" * 3 + "a", "baba" * 3, "x", "y", "xy"}
+    texts = sorted(texts)
+    df = spark.createDataFrame([(t,) for t in texts], "k string")
+    for threshold in (0.85, 0.7, 0.5):
+        got = {(r.key_a, r.key_b): r.similarity for r in near_duplicates(df, "k", threshold).collect()}
+        expected = {
+            (a, b): similarity(a, b)
+            for i, a in enumerate(texts)
+            for b in texts[i + 1:]
+            if similarity(a, b) >= threshold - 1e-12
+        }
+        assert got.keys() == expected.keys(), threshold
+        assert all(abs(got[p] - expected[p]) < 1e-9 for p in expected)
+
+
 def test_near_duplicate_names_on_the_catalog_are_true_pairs(spark):
     rows = near_duplicate_names_query(spark, data_dir("odd")).collect()
     assert rows
@@ -48,13 +74,73 @@ def test_near_duplicate_names_on_the_catalog_are_true_pairs(spark):
         assert r.products_a >= 1 and r.products_b >= 1
 
 
+def planted_products(spark, n=600):
+    """Made-up products whose category decides the grade four times in five; names are noise."""
+    rng = random.Random(7)
+    grade_of = {"Condiments": "e", "Dairies": "a", "Meats": "d", "Beverages": "c", "Snacks": "b"}
+    words = ["bio", "nature", "light", "original", "fondant", "classic", "mini", "extra"]
+    rows = []
+    for i in range(n):
+        category = rng.choice(sorted(grade_of))
+        grade = grade_of[category] if rng.random() < 0.8 else rng.choice(LETTER_GRADES)
+        name = " ".join(rng.sample(words, 2)) if i % 17 else None
+        brand = rng.choice(["Alpha", "Beta, Gamma", "", None])
+        countries = rng.choice([["en:france"], ["en:spain", "en:france"], [], None])
+        rows.append((f"p{i}", name, brand, f"{category}, Other", countries, grade))
+    return spark.createDataFrame(
+        rows, "product_id string, product_name string, brands string, categories string, "
+        "countries_sold array<string>, nutriscore_grade string"
+    )
+
+
 def test_grade_predictor_beats_the_majority_grade_on_held_out_products(spark):
-    current = current_products(stg_products(raw_products(spark, data_dir("sf0.01"))))
-    graded = current.where(F.col("nutriscore_grade").isin(list(LETTER_GRADES)))
+    graded = planted_products(spark)
     held_out = F.pmod(F.xxhash64("product_id"), F.lit(5)) == 0
     train, test = graded.where(~held_out), graded.where(held_out)
     model = train_grade_model(train)
-    scored = predict_grades(model, test).withColumn("label", grade_label(F.col("nutriscore_grade")))
+    scored = predict_grades(model, test)
     accuracy = scored.select(F.avg((F.col("predicted_grade") == F.col("nutriscore_grade")).cast("double"))).first()[0]
     majority = test.groupBy("nutriscore_grade").count().orderBy(F.desc("count")).first()["count"] / test.count()
-    assert accuracy > majority
+    assert accuracy > max(majority, 0.7)
+    assert scored.where(F.col("confidence").isNull() | (F.col("confidence") > 1)).count() == 0
+
+
+def brute_force_grades(train_rows, test_rows, smoothing=1.0):
+    """Multinomial naive Bayes over the same tokens, counted by hand."""
+    classes = sorted({g for _, g in train_rows})
+    priors = {c: sum(1 for _, g in train_rows if g == c) for c in classes}
+    counts = {c: collections.Counter() for c in classes}
+    for tokens, g in train_rows:
+        counts[g].update(tokens)
+    vocabulary = HASH_FEATURES
+    totals = {c: sum(counts[c].values()) for c in classes}
+    predicted = []
+    for tokens in test_rows:
+        def score(c):
+            prior = math.log((priors[c] + smoothing) / (len(train_rows) + smoothing * len(classes)))
+            return prior + sum(
+                math.log((counts[c][t] + smoothing) / (totals[c] + smoothing * vocabulary)) for t in tokens
+            )
+        predicted.append(max(classes, key=score))
+    return predicted
+
+
+def test_grade_predictor_matches_naive_bayes_counted_by_hand(spark):
+    graded = planted_products(spark, n=200)
+    held_out = F.pmod(F.xxhash64("product_id"), F.lit(4)) == 0
+    train, test = graded.where(~held_out), graded.where(held_out)
+    model = train_grade_model(train)
+    hashed = lambda df: grade_features(df).select("product_id", "features", "nutriscore_grade").collect()
+    as_tokens = lambda v: [i for i, x in zip(v.indices, v.values) for _ in range(int(x))]
+    train_rows = [(as_tokens(r.features), r.nutriscore_grade) for r in hashed(train)]
+    test_hashed = sorted(hashed(test), key=lambda r: r.product_id)
+    expected = brute_force_grades(train_rows, [as_tokens(r.features) for r in test_hashed])
+    got = {r.product_id: r.predicted_grade for r in predict_grades(model, test).collect()}
+    assert [got[r.product_id] for r in test_hashed] == expected
+
+
+def test_grade_predictor_runs_over_the_catalog(spark):
+    rows = nutriscore_predictor_query(spark, data_dir("odd")).collect()
+    assert rows
+    assert all(r.predicted_grade in LETTER_GRADES and 0 < r.confidence <= 1 for r in rows)
+    assert all(r.nutriscore_grade in (None, "", "unknown") for r in rows)

@@ -27,16 +27,13 @@ def test_report_counts_values_rows_and_values(spark):
         Rule(5, "other", "product_name", "not_null", "warn"),
     ]
     other = spark.createDataFrame([("1", "x")], "product_id string, product_name string")
-    report = {r.rule + ":" + r.model: (r.failures, r.status) for r in quality_report(spark, {"m": df, "other": other}, rules).collect()}
-    assert report["unique:m"] == (3, "fail")  # '1', '3' and '' repeat; NULL is not a value
-    assert report["not_null:m"][0] == 1
-    assert report["not_null:m"] != report.get("x")
-    failures_by_column = {
-        (r.column_name, r.rule): (r.failures, r.status)
+    report = {
+        (r.model, r.column_name, r.rule): (r.failures, r.status)
         for r in quality_report(spark, {"m": df, "other": other}, rules).collect()
-        if r.model == "m"
     }
-    assert failures_by_column[("product_id", "not_null")] == (1, "fail")
-    assert failures_by_column[("product_name", "not_null")] == (2, "warn")
-    assert failures_by_column[("nutriscore_grade", "accepted_values")] == (4, "fail")  # 'A', ' b', '', 'x'
-    assert report["not_null:other"] == (0, "pass")
+    assert len(report) == len(rules)
+    assert report[("m", "product_id", "unique")] == (3, "fail")  # '1', '3' and '' repeat; NULL is not a value
+    assert report[("m", "product_id", "not_null")] == (1, "fail")
+    assert report[("m", "product_name", "not_null")] == (2, "warn")
+    assert report[("m", "nutriscore_grade", "accepted_values")] == (4, "fail")  # 'A', ' b', '', 'x'
+    assert report[("other", "product_name", "not_null")] == (0, "pass")
