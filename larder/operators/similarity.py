@@ -3,19 +3,19 @@
 Similarity is ``1 - levenshtein(a, b) / length of the longer text``.  Pairs are
 found with a q-gram prefix filter, which never misses a qualifying pair:
 
-- Each text is cut into overlapping character q-grams, numbered by occurrence
-  so repeated grams stay distinct tokens.  One edit destroys at most q of a
-  text's grams, so two texts within ``k`` edits share at least
-  ``grams - q * k`` tokens.
-- Tokens are ordered rarest first over the whole input.  Two texts sharing
-  that many tokens must share one of the first ``q * k + 1`` tokens of each
-  (their prefixes), so only texts with a common prefix token, and a length
+- Each text is cut into overlapping character q-grams.  One edit destroys at
+  most q of a text's gram occurrences, so it removes at most q of its
+  distinct grams: two texts within ``k`` edits share at least
+  ``distinct grams - q * k`` distinct grams.
+- Grams are ordered rarest first over the whole input.  Two texts sharing
+  that many grams must share one of the first ``q * k + 1`` grams of each
+  (their prefixes), so only texts with a common prefix gram, and a length
   the threshold allows, are compared.
 - Candidates are verified with Spark's bounded Levenshtein distance.
 
 Identical texts are expected to be merged by the caller, so a text repeated on
 many rows is one row here.  Everything is built from Spark expressions, joins
-and one window over each text's own tokens; rare prefix tokens keep the join
+and one window over each text's own grams; rare prefix grams keep the join
 groups small.
 """
 
@@ -38,30 +38,26 @@ def edit_budget(longer_length: Column, min_similarity: float) -> Column:
 
 
 def gram_tokens(text: Column, q: int = GRAM) -> Column:
-    """The text's q-grams as ``gram#occurrence`` tokens (the whole text when shorter than q)."""
+    """The text's distinct q-grams (the whole text when shorter than q)."""
     starts = F.sequence(F.lit(1), F.greatest(F.length(text) - q + 1, F.lit(1)))
-    grams = F.transform(starts, lambda i: F.substring(text, i, q))
-    return F.transform(
-        grams,
-        lambda g, i: F.concat(g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")),
-    )
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, q)))
 
 
 def _prefix_tokens(texts: DataFrame, key: str, min_similarity: float, q: int) -> DataFrame:
-    """(key, length, token) for the rarest ``q * k + 1`` tokens of each text, plus whether the filter holds.
+    """(key, length, token) for the rarest ``q * k + 1`` grams of each text, plus whether the filter holds.
 
     ``filterable`` is false when a text is so short for its edit budget that a
-    qualifying partner may share no gram at all; such a text keeps all tokens.
+    qualifying partner may share no gram at all; such a text keeps all grams.
     """
-    length = F.length(key)
-    budget = edit_budget(longest_partner(length, min_similarity), min_similarity)
-    n_grams = F.greatest(length - q + 1, F.lit(1))
-    base = texts.select(
-        F.col(key).alias("key"),
-        length.alias("length"),
+    budget = edit_budget(longest_partner(F.col("length"), min_similarity), min_similarity)
+    n_grams = F.size("tokens")
+    grams = texts.select(F.col(key).alias("key"), F.length(key).alias("length"), gram_tokens(F.col(key), q).alias("tokens"))
+    base = grams.select(
+        "key",
+        "length",
         F.least(n_grams, budget * q + 1).alias("prefix"),
         (n_grams - budget * q >= 1).alias("filterable"),
-        F.explode(gram_tokens(F.col(key), q)).alias("token"),
+        F.explode("tokens").alias("token"),
     )
     frequency = base.groupBy("token").agg(F.count(F.lit(1)).alias("frequency"))
     order = Window.partitionBy("key").orderBy("frequency", "token")
@@ -106,14 +102,28 @@ def candidate_pairs(texts: DataFrame, key: str, min_similarity: float, q: int =
     return pairs.where(ordered).select("key_a", "key_b").distinct()
 
 
-def near_duplicates(texts: DataFrame, key: str, min_similarity: float) -> DataFrame:
-    """All pairs (key_a < key_b) of distinct texts with similarity at least ``min_similarity``."""
+def near_duplicates(texts: DataFrame, key: str, min_similarity: float, q: int = GRAM) -> DataFrame:
+    """All pairs (key_a < key_b) of distinct texts with similarity at least ``min_similarity``.
+
+    Candidates first pass the full gram-count bound (sharing at least
+    ``distinct grams - q * k`` grams, on both sides), which is cheap next to
+    the edit distance that decides.
+    """
     if not 0.0 < min_similarity <= 1.0:
         raise ValueError("min_similarity must be in (0, 1]")
-    pairs = candidate_pairs(texts.select(key).distinct(), key, min_similarity)
+    distinct = texts.select(key).distinct()
+    pairs = candidate_pairs(distinct, key, min_similarity, q)
+    grams = distinct.select(F.col(key).alias("key"), gram_tokens(F.col(key), q).alias("grams"))
+    with_grams = pairs.join(grams.withColumnsRenamed({"key": "key_a", "grams": "grams_a"}), "key_a").join(
+        grams.withColumnsRenamed({"key": "key_b", "grams": "grams_b"}), "key_b"
+    )
     longest = F.greatest(F.length("key_a"), F.length("key_b"))
-    distance = F.call_function("levenshtein", F.col("key_a"), F.col("key_b"), edit_budget(longest, min_similarity))
-    verified = pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
+    budget = edit_budget(longest, min_similarity)
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    needed = F.greatest(F.size("grams_a"), F.size("grams_b")) - budget * q
+    # The distance is only computed where the gram bound holds (-1 otherwise, as when it exceeds the budget).
+    distance = F.when(shared >= needed, F.call_function("levenshtein", F.col("key_a"), F.col("key_b"), budget))
+    verified = with_grams.withColumn("distance", F.coalesce(distance, F.lit(-1))).where(F.col("distance") >= 0)
     similarity = F.lit(1.0) - F.col("distance") / longest
     return verified.select(
         F.least("key_a", "key_b").alias("key_a"),
