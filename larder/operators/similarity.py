@@ -22,6 +22,8 @@ groups small.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.workspace import checkpoint_root
+
 GRAM = 2
 # Guards the floor() of the length and edit bounds against floating-point rounding; larger bounds are always safe.
 _EPS = 1e-9
@@ -76,7 +78,9 @@ def _partner_lengths(length: Column, min_similarity: float) -> Column:
 
 def candidate_pairs(texts: DataFrame, key: str, min_similarity: float, q: int = GRAM) -> DataFrame:
     """Distinct (short, long) pairs that the prefix and length filters cannot rule out."""
-    prefixes = _prefix_tokens(texts, key, min_similarity, q)
+    # The prefixes feed three joins; checkpointing computes them once and keeps the lineage short.
+    checkpoint_root(texts.sparkSession)
+    prefixes = _prefix_tokens(texts, key, min_similarity, q).checkpoint(eager=True)
     probe = prefixes.select(
         F.col("key").alias("key_a"),
         F.col("length").alias("length_a"),

@@ -8,6 +8,7 @@ from larder.functions.udfs import name_key
 from larder.operators.similarity import near_duplicates
 from larder.plans.models import snapshot
 from larder.sources.tables import raw_products
+from larder.workspace import checkpoint_root
 
 # Smallest similarity (1 - edit distance / longer length) for two names to count as near duplicates.
 MIN_NAME_SIMILARITY = 0.85
@@ -29,9 +30,11 @@ def near_duplicate_names_query(
     rows = raw_products(spark, data_dir).where(F.col("id").isNotNull() & F.col("product_name").isNotNull())
     names = rows.select("product_name").distinct().withColumn("name_key", name_key(F.col("product_name")))
     keyed = rows.select("id", "product_name").join(names, "product_name").where(F.length("name_key") > 0)
+    # One row per normalized name, computed once: the search and both lookups below read it.
+    checkpoint_root(spark)
     per_name = keyed.groupBy("name_key").agg(
         F.count_distinct("id").alias("n_products"), F.min("id").alias("example_id")
-    )
+    ).checkpoint(eager=True)
     pairs = near_duplicates(per_name.select("name_key"), "name_key", min_similarity)
     a = per_name.select(F.col("name_key").alias("key_a"), F.col("n_products").alias("products_a"), F.col("example_id").alias("example_id_a"))
     b = per_name.select(F.col("name_key").alias("key_b"), F.col("n_products").alias("products_b"), F.col("example_id").alias("example_id_b"))
