@@ -1,5 +1,6 @@
 """Physical plan shape: what reaches the scan, where shuffles happen, what stays in the JVM."""
 
+from larder.operators.similarity import near_duplicates
 from larder.plans import jobs, models
 from larder.plans.catalog import country_coverage_query
 from tests.conftest import data_dir
@@ -35,3 +36,10 @@ def test_snapshot_combines_map_side_before_the_shuffle(spark):
 def test_reports_over_snapshot_stay_in_the_jvm(spark):
     text = formatted(country_coverage_query(spark, data_dir("sf0.01")))
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_edit_distance_runs_only_after_the_gram_bound(spark):
+    texts = spark.createDataFrame([("tarte aux pommes",), ("tarte aux poires",), ("eau minerale",)], "k string")
+    optimized = near_duplicates(texts, "k", 0.85)._jdf.queryExecution().optimizedPlan().toString()
+    lines = [line for line in optimized.splitlines() if "levenshtein" in line]
+    assert lines and all("CASE WHEN" in line and "array_intersect" in line for line in lines)
