@@ -13,7 +13,7 @@ from larder.functions.time import floor_div, utc_date
 from larder.schema import MAX_ATTEMPTS, PAGE_PAUSE_MS, RETRYABLE_STATUS
 from larder.sources.pages import classify_pages, page_elements, quarantined_pages, unnest_records
 from larder.sources.tables import read_table
-from larder.workspace import new_work_dir
+from larder.workspace import checkpoint_root, new_work_dir
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,12 @@ def json_envelope_unnest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed record row per products-array element of every received page.
 
     Pages that cannot be parsed are written to a quarantine table (page_id,
-    run_id, page, reason) in the job's work folder.
+    run_id, page, reason) in the job's work folder.  Bodies are parsed once:
+    the classified pages, with their typed records and without the body text,
+    are checkpointed, and both outputs are read from them.
     """
-    pages = _pages(spark, data_dir)
+    checkpoint_root(spark)
+    pages = _pages(spark, data_dir).select("page_id", "run_id", "page", "body_state", "records").checkpoint(eager=True)
     quarantined_pages(pages).write.parquet(new_work_dir(spark, "page-quarantine"))
     return unnest_records(pages, "page_id", "run_id", "page")
 
