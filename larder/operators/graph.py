@@ -2,8 +2,8 @@
 
 Each round is one DataFrame step whose result is checkpointed, so the plan
 does not grow with the number of rounds and a lost executor only costs the
-current round.  Rounds stop when nothing changes; a round limit guards against
-non-convergence and raises instead of returning a partial answer.
+current round.  Rounds end when nothing changes any more, however long the
+graph's chains are.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,6 @@ from pyspark.sql import functions as F
 
 from larder.workspace import checkpoint_root
 
-MAX_ROUNDS = 200
-
-
-class NoConvergence(RuntimeError):
-    """A traversal did not settle within the round limit."""
-
 
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -30,23 +24,30 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     and connects all nodes sharing a hub (a bipartite node-hub graph, so a hub
     shared by many nodes adds one row per node, never one per pair).  Returns
     ``node`` and ``component``.  Nodes without links are their own component.
+
+    A node that hears of a smaller label passes it on to the node it was
+    labelled with, and every label is then replaced by that label's own label.
+    Whole groups merge in each round, so the rounds grow with the logarithm of
+    the longest chain.
     """
     links = _cut(links.select("node", "hub").distinct())
     labels = _cut(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(MAX_ROUNDS):
-        hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("component").alias("hub_label"))
-        offered = links.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.coalesce(F.col("offer"), F.col("component")) < F.col("component")).alias("_changed"),
+    while True:
+        labelled = links.join(labels, "node")
+        hub_label = labelled.groupBy("hub").agg(F.min("component").alias("offer"))
+        offers = labelled.join(hub_label, "hub").where(F.col("offer") < F.col("component"))
+        offers = _cut(
+            offers.select(F.explode(F.array("node", "component")).alias("node"), "offer")
+            .groupBy("node")
+            .agg(F.min("offer").alias("offer"))
         )
-        updated = _cut(updated)
-        changed = not updated.where("_changed").isEmpty()
-        labels = updated.drop("_changed")
-        if not changed:
+        if offers.isEmpty():
             return labels
-    raise NoConvergence(f"components did not settle within {MAX_ROUNDS} rounds")
+        heard = _cut(
+            labels.join(offers, "node", "left").select("node", F.least("component", "offer").alias("component"))
+        )
+        above = heard.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        labels = _cut(heard.join(above, "component").select("node", F.col("next").alias("component")))
 
 
 def bfs_depth(nodes: DataFrame, edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -60,17 +61,15 @@ def bfs_depth(nodes: DataFrame, edges: DataFrame, roots: DataFrame) -> DataFrame
     edges = _cut(edges.select("parent", "child").distinct())
     frontier = _cut(roots.select("node").distinct().withColumn("depth", F.lit(0)))
     reached = frontier
-    for depth in range(1, MAX_ROUNDS + 1):
-        step = (
+    depth = 0
+    while not frontier.isEmpty():
+        depth += 1
+        frontier = _cut(
             frontier.join(edges, frontier["node"] == edges["parent"])
             .select(F.col("child").alias("node"))
             .distinct()
             .join(reached.select("node"), "node", "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        step = _cut(step)
-        if step.isEmpty():
-            return nodes.select("node").distinct().join(reached, "node", "left")
-        reached = reached.unionByName(step)
-        frontier = step
-    raise NoConvergence(f"breadth-first search did not settle within {MAX_ROUNDS} rounds")
+        reached = reached.unionByName(frontier)
+    return nodes.select("node").distinct().join(reached, "node", "left")
