@@ -32,6 +32,7 @@ from larder.operators.graph import connected_components
 from larder.workspace import new_work_dir
 
 SKETCH_BITS = 20
+WANTED_BITS = 24
 MAP_WORDS = 16
 #: Sets that one task compares at a time, on average.
 SETS_A_GROUP = 2000
@@ -209,20 +210,29 @@ def similar_pairs(pairs: DataFrame, table: DataFrame, texts: DataFrame, size: in
     left = new_work_dir(pairs.sparkSession, "similar-pairs")
     both.where(close).select("node", "hub", "node_text_hash", "hub_text_hash").write.parquet(left)
     left = pairs.sparkSession.read.parquet(left)
-    groups = max(1, left.count() // SETS_A_GROUP)
+    count = left.count()
+    if not count:
+        return left.select("node", "hub")
+    groups = count // SETS_A_GROUP + 1
     # A hub with many partners is dealt over several groups, each with a copy of its set.
     group = F.pmod(F.xxhash64("hub", F.pmod(F.xxhash64("node"), F.lit(groups // 8 + 1))), F.lit(groups))
     left = left.withColumn("group", group)
     wanted = left.select("group", "hub", "node", F.col("node_text_hash").alias("text_hash")).unionByName(
         left.select("group", "hub", F.col("hub").alias("node"), F.col("hub_text_hash").alias("text_hash")).distinct()
     )
-    needed = wanted.select("text_hash").distinct()
+    # A fixed number of bits tells tasks which texts may be needed, so that texts are read again but not moved.
+    slots = wanted.select(F.pmod("text_hash", F.lit(1 << WANTED_BITS)).cast("int").alias("slot")).distinct()
+    may_need = np.zeros(1 << WANTED_BITS, dtype=bool)
+    may_need[slots.toArrow().column("slot").to_numpy()] = True
+    may_need = np.packbits(may_need)
     schema = "node long, names array<long>"
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        bits = np.unpackbits(may_need).view(bool)
         for batch in batches:
-            for block in text_blocks(batch.column(0)):
+            needed = bits[batch.column(0).to_numpy() & ((1 << WANTED_BITS) - 1)]
+            for block in text_blocks(batch.column(1).filter(pa.array(needed))):
                 names, bounds = ordered_sets(block, size, classes)
                 filled = np.flatnonzero(np.diff(bounds))
                 nodes = signed(segment_hashes(names, bounds[:-1][filled])).tolist()
@@ -250,7 +260,8 @@ def similar_pairs(pairs: DataFrame, table: DataFrame, texts: DataFrame, size: in
         nodes, hubs = zip(*links, strict=True) if links else ((), ())
         return pa.table({"node": pa.array(nodes, pa.int64()), "hub": pa.array(hubs, pa.int64())})
 
-    sets = texts.join(needed, "text_hash", "left_semi").select("text").mapInArrow(build, schema).dropDuplicates(["node"])
+    sets = texts.select("text_hash", "text").mapInArrow(build, schema)
+    sets = sets.join(wanted.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     return wanted.join(sets, "node").groupBy("group").applyInArrow(compare, "node long, hub long")
 
 
@@ -270,24 +281,32 @@ def similar_classes(
     set_table(texts, size, percent, classes).write.parquet(f"{folder}/sets")
     table = spark.read.parquet(f"{folder}/sets")
 
-    postings = table.where("index is not null").select(F.explode("index").alias("gram"), "node")
+    postings = table.where("index is not null").select(F.posexplode("index").alias("place", "gram"), "node", "size")
     gram = Window.partitionBy("gram")
     met = postings.withColumns({"low": F.min("node").over(gram), "high": F.max("node").over(gram)})
-    met.where("low < high").select("gram", "low", "node").write.parquet(f"{folder}/shared")
+    met.where("low < high").drop("low", "high").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-
-    meets = shared.where("node != low").groupBy("node", F.col("low").alias("hub")).agg(F.count("*").alias("n"))
-    first = meets.groupBy("node").agg(F.max(F.struct("n", "hub")).alias("most")).select("node", "most.hub")
-    links = similar_pairs(first, table, texts, size, percent, classes)
-    links.write.parquet(f"{folder}/links/round=1")
     nodes = shared.select("node").distinct()
+
+    # The text that shares most of its own n-grams is the likeliest original of the others.
+    common = shared.groupBy("node").agg((F.count("*") / F.max("size")).alias("common"))
+    hubs = shared.join(common, "node").groupBy("gram").agg(F.max(F.struct("common", "node")).alias("hub"))
+    meets = shared.join(hubs.select("gram", "hub.*").withColumnRenamed("node", "hub"), "gram").where("node != hub")
+    meets = meets.groupBy("node", "hub").agg(F.count("*").alias("n"), F.max("common").alias("common"))
+    first = meets.groupBy("node").agg(F.max(F.struct("n", "common", "hub")).alias("most")).select("node", "most.hub")
+    similar_pairs(first, table, texts, size, percent, classes).write.parquet(f"{folder}/links/round=1")
     classed = connected_components(nodes, _both_ends(spark.read.parquet(f"{folder}/links/round=1")))
 
     placed = shared.join(classed, "node")
-    mixed_grams = placed.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    placed = placed.join(mixed_grams.select("gram"), "gram", "left_semi")
-    other = placed.select("gram", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    left = placed.join(other, "gram").where("node > hub and component != hub_component").select("node", "hub").distinct()
+    open_grams = placed.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    placed = placed.join(open_grams.select("gram"), "gram", "left_semi")
+    other = placed.select("gram", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component", "size", "place")))
+    # At the first n-gram that two similar sets share, enough must follow in both of them.
+    both = F.col("size") + F.col("hub_size")
+    follow = F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place"))
+    near = (F.col("node") > F.col("hub_node")) & (F.col("component") != F.col("hub_component"))
+    near &= follow * (100 + percent) >= both * percent
+    left = placed.join(other, "gram").where(near).select("node", F.col("hub_node").alias("hub")).distinct()
     similar_pairs(left, table, texts, size, percent, classes).write.parquet(f"{folder}/links/round=2")
     links = spark.read.parquet(f"{folder}/links").select("node", "hub")
     classed = connected_components(nodes, _both_ends(links))
