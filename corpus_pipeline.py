@@ -25,13 +25,19 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject, and the failing lines of the others."""
-    rated = quality.rate_quality(docs).where("quality.kept")
+    """Drop documents that the quality rules reject, and the failing lines of the others.
+
+    The verdicts are written before they are used: as a filter in the same plan, Spark
+    would compute the measures again for every column that they build on.
+    """
+    rated = quality.rate_quality(docs)
     cleaned = {"text": F.when(F.col("quality.lost_share") > 0, F.col("quality.clean_text")).otherwise(F.col("doc.text"))}
     if "n_chars" in docs.columns:
         cleaned["n_chars"] = F.length(cleaned["text"]).cast(docs.schema["n_chars"].dataType)
     columns = [cleaned.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]
-    return rated.select(*columns)
+    folder = new_work_dir(spark, "rated")
+    rated.select(F.struct(*columns).alias("doc"), "quality.kept").write.parquet(folder)
+    return spark.read.parquet(folder).where("kept").select("doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
