@@ -17,9 +17,6 @@ UNIQUE = "unique"
 NOT_NULL = "not_null"
 ACCEPTED_VALUES = "accepted_values"
 
-# Largest rule table a report accepts; rules are configuration, not data.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -64,9 +61,7 @@ def load_rules(rules_df: DataFrame) -> list[Rule]:
     """Read the declared rules (a small configuration table) onto the driver."""
     rows = rules_df.select(
         "rule_id", "model", "column_name", "rule", "severity", "accepted_values"
-    ).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} quality rules")
+    ).collect()
     return [
         Rule(
             int(r.rule_id),

@@ -169,7 +169,7 @@ def fetch_run_outcomes_query(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(_is_retryable(), _backoff_seconds())), F.lit(0)).alias("wait_s"),
     )
     gave_up = (~F.col("ok")) & (F.col("retryable") >= MAX_ATTEMPTS)
-    aborted = (~F.col("ok")) & F.col("hard_error")
+    aborted = F.col("hard_error")
     per_run = per_page.groupBy("run_id").agg(
         F.count_if("ok").alias("pages_ok"),
         F.collect_set(F.when(F.col("ok"), F.col("page"))).alias("ok_pages"),

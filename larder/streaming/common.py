@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` as a file stream (new files are picked up as they land)."""
+    """Read ``<data_dir>/<name>.parquet``, one file or a folder of part files, as a stream of files."""
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # Streams take a single file only through a pattern; this one matches the table's own name alone.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(
@@ -60,7 +62,9 @@ class VersionedTable:
     def latest_path(self, spark: SparkSession) -> str | None:
         try:
             log = spark.read.parquet(self.log)
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = log.orderBy(F.col("batch_id").desc()).select("path").first()
         return row.path if row else None

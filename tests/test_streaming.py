@@ -48,3 +48,26 @@ def test_fetch_monitor_ignores_repeated_log_rows(spark):
     got = stream_fetch_monitor(spark, stream, f"{work}/out", f"{work}/ckpt")
     expected = page_outcomes(distinct_attempts(spark, data_dir("odd")))
     assert_same_rows(spark_rows(got), spark_rows(expected.select(*got.columns)), "fetch monitor")
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    from larder.streaming.common import VersionedTable, run_until_caught_up, table_stream
+
+    for name, parts in (("one", 1), ("many", 3)):
+        spark.range(30).repartition(parts).write.parquet(f"{tmp_path}/{name}.parquet")
+        stream = table_stream(spark, str(tmp_path), name)
+        run_until_caught_up(stream.writeStream.option("path", f"{tmp_path}/out-{name}"), f"{tmp_path}/log-{name}")
+        assert spark.read.parquet(f"{tmp_path}/out-{name}").count() == 30
+    assert VersionedTable(f"{tmp_path}/none").latest_path(spark) is None
+
+
+def test_an_unreadable_commit_log_is_an_error(spark, tmp_path):
+    import pytest
+
+    from larder.streaming.common import VersionedTable
+
+    (tmp_path / "_log").mkdir()
+    # Made up for the test: a log file that is not Parquet.
+    (tmp_path / "_log" / "part-0.parquet").write_text("broken")
+    with pytest.raises(Exception):
+        VersionedTable(str(tmp_path)).latest_path(spark)
