@@ -42,8 +42,15 @@ def is_blank(body: Column) -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """Body text as VARIANT; NULL when blank or not valid JSON (HTML, cut off)."""
-    return F.when(is_blank(body), F.lit(None)).otherwise(F.try_parse_json(body))
+    """Body text as VARIANT; NULL when blank or not one whole JSON value (HTML, cut off, followed by other text).
+
+    The parser stops after the first value of a text.  So the body is read as the
+    first item of a list whose second item is the body's length: text after
+    the value makes the list invalid or puts something else in second place.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.length(body).cast("string"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "bigint") == F.length(body)
+    return F.when(~is_blank(body) & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def products_value(doc: Column) -> Column:
@@ -91,7 +98,8 @@ def typed_fields(record: Column) -> list[Column]:
     for f in RECORD_FIELDS:
         value = record[f]
         if isinstance(RECORD_TYPES[f], T.LongType):
-            value = value.try_cast("bigint")
+            # Through a decimal, so that 1700000000.0 and 1.7e9 are numbers too.
+            value = value.try_cast("decimal(38,6)").try_cast("bigint")
         cols.append(value.alias(f))
     return cols
 

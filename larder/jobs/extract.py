@@ -7,19 +7,22 @@ stamped with the run instant, landed as that instant's UTC day (replacing only
 that day), read back from the lake and appended to the raw table.
 """
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.feed import USABLE_STATES
 from larder.functions.time import iso_stamp
 from larder.plans.feed import first_delivery_per_page
 from larder.schema import RAW_COLUMNS, RAW_SCHEMA
-from larder.sinks.lake import day_dir, read_day, write_days
+from larder.sinks.lake import day_dir, write_days
 from larder.sinks.tables import append_rows, ensure_namespace
+from larder.sources.feed import FeedSource, read_feed_pages
 from larder.sources.pages import classify_pages, unnest_records
+from larder.workspace import new_work_dir
 
 
 class RunFailed(RuntimeError):
@@ -46,6 +49,7 @@ class ExtractReport:
     loaded: int = 0
     day: date | None = None
     lake_day_dir: str | None = None
+    table: str | None = None
 
 
 def run_plan(runs: DataFrame, run_id: int) -> RunPlan:
@@ -93,8 +97,12 @@ def ingest_run_to_lake(
     spark: SparkSession, pages: DataFrame, runs: DataFrame, run_id: int, run_at: datetime, lake_root: str
 ) -> ExtractReport:
     """Fetch-guard-stamp-land: turn one run's pages into a single replaced UTC day of the lake."""
-    plan = run_plan(runs, run_id)
-    report = ExtractReport(run_id)
+    return land_pages(pages, run_plan(runs, run_id), run_at, lake_root)
+
+
+def land_pages(pages: DataFrame, plan: RunPlan, run_at: datetime, lake_root: str) -> ExtractReport:
+    """Check a run's pages as a whole, then stamp their records and land them as one UTC day of the lake."""
+    report = ExtractReport(plan.run_id)
     if plan.n_pages == 0:
         return report
     pages_of_run = run_pages(pages, plan)
@@ -107,10 +115,11 @@ def ingest_run_to_lake(
     landed = batch.withColumn("year", F.lit(f"{day.year:04d}")).withColumn(
         "month", F.lit(f"{day.month:02d}")
     ).withColumn("day", F.lit(f"{day.day:02d}"))
-    write_days(landed, lake_root)
+    written = Observation(f"land_{uuid.uuid4().hex[:8]}")
+    write_days(landed.observe(written, F.count(F.lit(1)).alias("rows")), lake_root)
     report.day = day
     report.lake_day_dir = day_dir(lake_root, day)
-    report.written = report.fetched
+    report.written = int(written.get["rows"])
     return report
 
 
@@ -145,13 +154,37 @@ def extract_and_load(
     report = ingest_run_to_lake(spark, pages, runs, run_id, run_at, lake_root)
     if report.written == 0:
         return report
-    plan = run_plan(runs, run_id)
-    report.loaded = load_lake_day(spark, report.lake_day_dir, f"{namespace}.{plan.target_table}", namespace_location)
+    report.table = f"{namespace}.{run_plan(runs, run_id).target_table}"
+    report.loaded = load_lake_day(spark, report.lake_day_dir, report.table, namespace_location)
     return report
 
 
-def landed_batch(spark: SparkSession, report: ExtractReport) -> DataFrame:
-    """The rows a run landed, read back from its lake day (empty when nothing was written)."""
-    if not report.lake_day_dir:
-        return spark.createDataFrame([], RAW_SCHEMA)
-    return read_day(spark, report.lake_day_dir.rsplit("/year=", 1)[0], report.day)
+def fetch_and_load(
+    spark: SparkSession,
+    url: str,
+    n_pages: int,
+    run_at: datetime,
+    lake_root: str,
+    table: str,
+    namespace_location: str | None = None,
+    source: type[FeedSource] = FeedSource,
+    **options,
+) -> ExtractReport:
+    """Request pages from the live feed, land their records as one lake day and append them to a raw table.
+
+    The pages are written before they are checked and parsed, so none is requested
+    twice.  ``options`` are those of the feed source.
+    """
+    plan = RunPlan(0, n_pages, table)
+    if n_pages <= 0:
+        return ExtractReport(plan.run_id)
+    folder = new_work_dir(spark, "fetched-pages")
+    read_feed_pages(spark, url, n_pages, source, **options).write.parquet(folder)
+    pages = spark.read.parquet(folder).select(
+        F.col("page").cast("long").alias("page_id"), F.lit(plan.run_id).cast("long").alias("run_id"), "page", "body"
+    )
+    report = land_pages(pages, plan, run_at, lake_root)
+    if report.written:
+        report.table = table
+        report.loaded = load_lake_day(spark, report.lake_day_dir, table, namespace_location)
+    return report

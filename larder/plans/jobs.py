@@ -5,10 +5,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.jobs.extract import extract_and_load, ingest_run_to_lake, landed_batch
+from larder.jobs.extract import extract_and_load, ingest_run_to_lake
 from larder.jobs.transform import ModelNames, run_models
 from larder.plans.feed import run_row_counts_query
 from larder.plans.models import dim_products_current, stg_products, stg_view_sql
+from larder.schema import RAW_SCHEMA
 from larder.sinks.lake import lake_schema, read_lake
 from larder.sinks.tables import publish_table, publish_view
 from larder.sources.tables import raw_products, read_table
@@ -47,7 +48,7 @@ def extract_and_load_query(
         namespace,
         f"{work}/{namespace}.db",
     )
-    return landed_batch(spark, report)
+    return spark.table(report.table) if report.table else spark.createDataFrame([], RAW_SCHEMA)
 
 
 def ingest_to_lake_query(

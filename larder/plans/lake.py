@@ -15,13 +15,12 @@ from larder.sinks.lake import (
     compact_days,
     read_day_range,
     read_lake,
-    register_lake_table,
     with_day_parts,
     with_stamp_day_parts,
     write_days,
 )
 from larder.sources.tables import raw_products
-from larder.workspace import new_database_name, new_work_dir
+from larder.workspace import new_work_dir
 
 # Default day range for the range read: the turn of the year.
 RANGE_FIRST = date(2025, 12, 1)
@@ -77,10 +76,6 @@ def lake_replay_loads_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_lake(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Compact every day of a lake folder through a catalog table; return the compacted lake."""
-    namespace = new_database_name("lake")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{lake_root.rstrip('/')}/_catalog'")
-    table = f"{namespace}.products_lake"
-    register_lake_table(spark, table, lake_root)
-    compact_days(spark, table, lake_root)
-    return spark.table(table).select(*RAW_COLUMNS, "year", "month", "day")
+    """Compact every day of a lake folder; return the compacted lake."""
+    compact_days(spark, lake_root)
+    return read_lake(spark, lake_root)

@@ -7,7 +7,6 @@ adaptive execution splits a heavy day over several tasks and merges light days,
 so neither one huge task nor thousands of tiny files result.
 """
 
-import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.time import date_parts, iso_to_ts, utc_date
-from larder.schema import LAKE_PARTITION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from larder.schema import LAKE_PARTITION_COLUMNS, RAW_SCHEMA
 
 
 def with_day_parts(df: DataFrame, day: Column) -> DataFrame:
@@ -71,41 +70,10 @@ def read_day_range(spark: SparkSession, root: str, first: date, last: date) -> D
     return lake.where(partition_date.between(F.lit(first), F.lit(last)))
 
 
-def read_day(spark: SparkSession, root: str, day: date) -> DataFrame:
-    """One landed day read on its own: the raw columns, without partition columns."""
-    return spark.read.schema(RAW_SCHEMA).parquet(day_dir(root, day)).select(*RAW_COLUMNS)
+def compact_days(spark: SparkSession, root: str) -> None:
+    """Rewrite every day of the lake into fewer, larger files, in its own folder.
 
-
-def register_lake_table(spark: SparkSession, table: str, root: str) -> None:
-    """Declare the lake as a partitioned catalog table and register its current days."""
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lake_schema().fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
-        f"PARTITIONED BY ({', '.join(LAKE_PARTITION_COLUMNS)}) LOCATION '{root}'"
-    )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-
-
-def compact_days(spark: SparkSession, table: str, root: str) -> str:
-    """Rewrite every day of a lake table into fewer, larger files, switching each day atomically.
-
-    All days are rewritten in one distributed job into a new folder, rebalanced
-    by day so that a heavy day is split into a few large files and light days
-    get one file each.  Each day's partition is then pointed at its new folder
-    in a single catalog operation, so readers of the table see either the old
-    files or the new ones, never a half-rewritten day.  The old files are left
-    in place for readers still holding them.  Returns the new folder.
+    All days are rewritten in one job.  The new files are complete before any day's
+    folder is replaced, and each folder is replaced as a whole.
     """
-    target = f"{root.rstrip('/')}/_compacted/{uuid.uuid4().hex[:12]}"
-    (
-        spark.table(table)
-        .hint("rebalance", *LAKE_PARTITION_COLUMNS)
-        .write.mode("errorifexists")
-        .partitionBy(*LAKE_PARTITION_COLUMNS)
-        .parquet(target)
-    )
-    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        parts = dict(p.split("=", 1) for p in spec.split("/"))
-        spec_sql = ", ".join(f"{k} = '{v}'" for k, v in parts.items())
-        spark.sql(f"ALTER TABLE {table} PARTITION ({spec_sql}) SET LOCATION '{target}/{spec}'")
-    return target
+    write_days(read_lake(spark, root), root)

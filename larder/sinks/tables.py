@@ -1,6 +1,7 @@
 """Catalog tables and views: namespaces, schema-checked appends and safe republishing."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,19 +66,27 @@ def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
 
 
-def publish_table(spark: SparkSession, df: DataFrame, name: str) -> str:
-    """Rebuild a table in full, keeping the previous one readable if the rebuild fails.
+def publish_table(
+    spark: SparkSession, df: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None
+) -> str:
+    """Rebuild a table in full; readers see the previous rows until the new ones are complete.
 
-    The new rows are written under a build name first; only after that write
-    succeeds is the previous table renamed aside and the new one renamed into
-    place.  Returns the name the previous table now has ('' when there was none).
+    The rows are written to a new folder in the namespace's location, and one catalog
+    operation then points the table at it, so the table always exists and a failed
+    rebuild leaves it as it was.  The columns must stay the same.  Earlier folders are
+    kept for readers that still use them.  ``check`` sees the new rows before they are
+    published and may raise.  Returns the new folder.
     """
-    suffix = uuid.uuid4().hex[:10]
-    build = f"{name}__build_{suffix}"
-    df.write.format("parquet").saveAsTable(build)
-    previous = ""
-    if table_exists(spark, name):
-        previous = f"{name}__prev_{suffix}"
-        spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
-    spark.sql(f"ALTER TABLE {build} RENAME TO {name}")
-    return previous
+    namespace, _, short = name.rpartition(".")
+    home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
+    folder = f"{home.rstrip('/')}/{short}-{uuid.uuid4().hex[:10]}"
+    exists = table_exists(spark, name)
+    if exists and [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in df.schema]:
+        raise SchemaMismatch(f"the rebuilt rows have other columns than {name}")
+    df.write.parquet(folder)
+    if check:
+        check(spark.read.parquet(folder))
+    spark.sql(
+        f"ALTER TABLE {name} SET LOCATION '{folder}'" if exists else f"CREATE TABLE {name} USING parquet LOCATION '{folder}'"
+    )
+    return folder

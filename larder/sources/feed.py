@@ -31,6 +31,8 @@ from larder.schema import MAX_ATTEMPTS, RECORD_FIELDS, RETRYABLE_STATUS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SOURCE_NAME = "product_feed"
+#: Sent when the caller names none: the feed answers 503 to requests without a User-Agent.
+USER_AGENT = "larder/1.0 (product catalog loader)"
 PAGE_SCHEMA = "page INT, status INT, attempts INT, body STRING"
 
 
@@ -99,7 +101,7 @@ class FeedReader(DataSourceReader):
         self.n_pages = int(options.get("n_pages", "5"))
         self.page_size = int(options.get("page_size", "100"))
         self.fields = options.get("fields", ",".join(RECORD_FIELDS))
-        self.user_agent = options.get("user_agent")
+        self.user_agent = options.get("user_agent") or USER_AGENT
         self.timeout_s = float(options.get("timeout_s", "30"))
         self.max_attempts = int(options.get("max_attempts", str(MAX_ATTEMPTS)))
         self.pause_s = float(options.get("pause_s", "2"))
@@ -115,7 +117,7 @@ class FeedReader(DataSourceReader):
         return [PageRange(p, min(p + size - 1, self.n_pages)) for p in range(1, self.n_pages + 1, size)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        headers = {"User-Agent": self.user_agent} if self.user_agent else {}
+        headers = {"User-Agent": self.user_agent}
         for page in range(partition.first, partition.last + 1):
             url = page_url(self.base, page, self.page_size, self.fields)
             answer, attempts = fetch_with_retry(

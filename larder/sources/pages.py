@@ -23,7 +23,11 @@ from larder.functions.feed import (
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add ``doc`` (body as VARIANT), ``records`` (typed products array), ``body_state`` and ``n_records``."""
+    """Add ``doc`` (body as VARIANT), ``records`` (typed products array), ``body_state`` and ``n_records``.
+
+    A key that an object repeats has its last value.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = pages.withColumn("doc", parse_body(F.col("body"))).withColumn(
         "records", F.when(~is_blank(F.col("body")), record_array(F.col("body")))
     )

@@ -3,18 +3,25 @@
 import datetime as dt
 import json
 import os
+import sys
 import tempfile
 import uuid
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from larder.jobs.extract import RunFailed, extract_and_load, ingest_run_to_lake, landed_batch
+from larder.jobs.extract import RunFailed, extract_and_load, fetch_and_load, ingest_run_to_lake
 from larder.jobs import transform
 from larder.jobs.transform import ModelNames, run_models
+from larder.plans.lake import compact_lake
+from larder.plans.models import dim_products
 from larder.schema import RAW_SCHEMA
+from larder.sources.feed import Answer, FeedSource
 from larder.sinks.lake import day_dir, read_lake, write_days
-from larder.sinks.tables import SchemaMismatch, append_rows
+from larder.sinks.tables import SchemaMismatch, append_rows, publish_table
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UTC = dt.timezone.utc
 RUNS_DDL = "run_id bigint, started_at timestamp, n_pages int, page_size int, fields string, target_table string, user_agent string"
@@ -46,7 +53,7 @@ def fresh_dir():
 def test_two_records_land_with_a_stamp(spark):
     root = fresh_dir() + "/lake"
     rows = spark.createDataFrame(
-        [("1", "Coca Cola", "Coca Cola"), ("2", "Pepsi", "Pepsi")], "id string, product_name string, brands string"
+        [("1", "Hazelnut spread", "Alder"), ("2", "Oat drink", "Birch")], "id string, product_name string, brands string"
     )
     stamp = "2026-03-05T10:20:30+00:00"
     write_days(rows.withColumn("ingested_at", F.lit(stamp)).withColumn("year", F.lit("2026"))
@@ -101,7 +108,7 @@ def test_empty_batch_writes_nothing(spark):
     report = extract_and_load(spark, pages, runs, 1, dt.datetime(2026, 1, 5, tzinfo=UTC), f"{work}/lake", "raw_empty_" + uuid.uuid4().hex[:6])
     assert report.written == 0 and report.loaded == 0
     assert not os.path.exists(f"{work}/lake")
-    assert landed_batch(spark, report).count() == 0
+    assert report.table is None and report.lake_day_dir is None
 
 
 @pytest.mark.parametrize(
@@ -148,7 +155,7 @@ def test_failed_rebuild_keeps_the_previous_mart(spark, monkeypatch):
 
     # A rebuild that fails while its rows are written leaves the published mart as it was.
     def failing_dimension(stg):
-        return stg.select(F.raise_error(F.lit("rebuild failed")).cast("string").alias("product_id"))
+        return dim_products(stg).withColumn("product_id", F.raise_error(F.lit("rebuild failed")).cast("string"))
 
     monkeypatch.setattr(transform, "dim_products", failing_dimension)
     with pytest.raises(Exception):
@@ -169,3 +176,78 @@ def test_append_fills_missing_columns_and_rejects_extra_or_lossy(spark):
     with pytest.raises(SchemaMismatch):
         append_rows(spark, partial.withColumn("created_t", F.lit(1.7)), table, RAW_SCHEMA)
     assert append_rows(spark, partial.withColumn("created_t", F.lit(7).cast("int")), table, RAW_SCHEMA) == 1
+
+
+def test_a_table_is_published_in_one_step(spark, monkeypatch):
+    work, ns = fresh_dir(), f"marts_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {ns} LOCATION '{work}/marts.db'")
+    name = f"{ns}.numbers"
+    publish_table(spark, spark.range(2), name)
+    assert spark.table(name).count() == 2
+
+    def reject(rows):
+        assert rows.count() == 5 and spark.table(name).count() == 2
+        raise RuntimeError("rejected")
+
+    with pytest.raises(RuntimeError, match="rejected"):
+        publish_table(spark, spark.range(5), name, reject)
+    with monkeypatch.context() as patch:
+
+        def unreachable(self, query, *args, **kwargs):
+            raise RuntimeError("catalog unreachable")
+
+        patch.setattr(type(spark), "sql", unreachable)
+        with pytest.raises(RuntimeError, match="unreachable"):
+            publish_table(spark, spark.range(5), name)
+    assert spark.table(name).count() == 2
+    publish_table(spark, spark.range(5), name)
+    assert spark.table(name).count() == 5
+    assert [t.name for t in spark.catalog.listTables(ns)] == ["numbers"]
+
+
+def test_compacted_days_keep_their_place(spark):
+    root = fresh_dir() + "/lake"
+    rows = [raw_row(str(i)) + ("2026", "01", f"{5 + i % 2:02d}") for i in range(40)]
+    lake = spark.createDataFrame(rows, read_lake(spark, fresh_dir()).schema)
+    lake.repartition(8).write.partitionBy("year", "month", "day").parquet(root)
+    before = len(read_lake(spark, root).inputFiles())
+    compacted = compact_lake(spark, root)
+    assert len(compacted.inputFiles()) == 2 < before
+    assert sorted(compacted.collect()) == sorted(lake.collect())
+    write_days(lake.where("day = '05'").limit(1), root)
+    assert read_lake(spark, root).groupBy("day").count().orderBy("day").collect() == [("05", 1), ("06", 20)]
+
+
+class CountedFeed(FeedSource):
+    """Serves three made-up products a page and notes every request in a file."""
+
+    requests = tempfile.mkdtemp(prefix="larder-requests-") + "/log"
+
+    @staticmethod
+    def sleep(seconds):
+        return None
+
+    @classmethod
+    def name(cls):
+        return "counted_feed"
+
+
+def noted(log, records):
+    def transport(url, headers, timeout_s):
+        with open(log, "a") as out:
+            out.write(url + "\n")
+        return Answer(200, records)
+
+    return transport
+
+
+def test_fetched_pages_are_landed_and_loaded(spark):
+    CountedFeed.transport = staticmethod(noted(CountedFeed.requests, body(product("1"), product("2"), product("3"))))
+    work, ns = fresh_dir(), f"raw_{uuid.uuid4().hex[:8]}"
+    report = fetch_and_load(
+        spark, "http://feed.invalid/search", 2, dt.datetime(2026, 1, 5, tzinfo=UTC), f"{work}/lake", f"{ns}.products",
+        f"{work}/raw.db", CountedFeed,
+    )
+    assert (report.fetched, report.written, report.loaded) == (6, 6, 6)
+    assert read_lake(spark, f"{work}/lake").count() == spark.table(f"{ns}.products").count() == 6
+    assert len(open(CountedFeed.requests).readlines()) == 2

@@ -70,8 +70,8 @@ def test_near_duplicate_names_on_the_catalog_are_true_pairs(spark):
     rows = near_duplicate_names_query(spark, data_dir("odd")).collect()
     assert rows
     for r in rows:
-        assert r.name_a < r.name_b and similarity(r.name_a, r.name_b) >= 0.85 - 1e-9
-        assert r.products_a >= 1 and r.products_b >= 1
+        assert r.name_a <= r.name_b and similarity(r.name_a, r.name_b) >= 0.85 - 1e-9
+        assert min(r.products_a, r.products_b) >= (2 if r.name_a == r.name_b else 1)
 
 
 def planted_products(spark, n=600):
