@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.workspace import checkpoint_root
 
-GRAM = 3
+GRAM = 2
 # Guards the floor() of the length and edit bounds against floating-point rounding; larger bounds are always safe.
 _EPS = 1e-9
 

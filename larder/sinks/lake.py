@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from larder.functions.time import date_parts, iso_to_ts, utc_date
 from larder.schema import LAKE_PARTITION_COLUMNS, RAW_SCHEMA
+from larder.workspace import new_work_dir
 
 
 def with_day_parts(df: DataFrame, day: Column) -> DataFrame:
@@ -70,10 +71,14 @@ def read_day_range(spark: SparkSession, root: str, first: date, last: date) -> D
     return lake.where(partition_date.between(F.lit(first), F.lit(last)))
 
 
-def compact_days(spark: SparkSession, root: str) -> None:
+def compact_days(spark: SparkSession, root: str) -> str:
     """Rewrite every day of the lake into fewer, larger files, in its own folder.
 
-    All days are rewritten in one job.  The new files are complete before any day's
-    folder is replaced, and each folder is replaced as a whole.
+    The days are first copied to a work folder, so no row is lost if the job ends while
+    it replaces them.  Each day's folder is replaced as a whole, by complete files.
+    Returns the copy's folder, which may be deleted afterwards.
     """
-    write_days(read_lake(spark, root), root)
+    copy = new_work_dir(spark, "lake-copy")
+    write_days(read_lake(spark, root), copy)
+    write_days(read_lake(spark, copy), root)
+    return copy
