@@ -265,6 +265,18 @@ def similar_pairs(pairs: DataFrame, table: DataFrame, texts: DataFrame, size: in
     return wanted.join(sets, "node").groupBy("group").applyInArrow(compare, "node long, hub long")
 
 
+def merged_classes(classed: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes (``node``, ``component``) after links between nodes of different ones, walking only the linked classes."""
+    if links.isEmpty():
+        return classed
+    ends = (classed.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class")) for end in ("node", "hub"))
+    for end in ends:
+        links = links.join(end, end.columns[0])
+    links = _both_ends(links.select(F.col("node_class").alias("node"), F.col("hub_class").alias("hub")))
+    merged = connected_components(links.select("node"), links).toDF("component", "merged")
+    return classed.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+
+
 def similar_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -294,8 +306,8 @@ def similar_classes(
     meets = shared.join(hubs.select("gram", "hub.*").withColumnRenamed("node", "hub"), "gram").where("node != hub")
     meets = meets.groupBy("node", "hub").agg(F.count("*").alias("n"), F.max("common").alias("common"))
     first = meets.groupBy("node").agg(F.max(F.struct("n", "common", "hub")).alias("most")).select("node", "most.hub")
-    similar_pairs(first, table, texts, size, percent, classes).write.parquet(f"{folder}/links/round=1")
-    classed = connected_components(nodes, _both_ends(spark.read.parquet(f"{folder}/links/round=1")))
+    similar_pairs(first, table, texts, size, percent, classes).write.parquet(f"{folder}/links/first")
+    classed = connected_components(nodes, _both_ends(spark.read.parquet(f"{folder}/links/first")))
 
     placed = shared.join(classed, "node")
     open_grams = placed.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
@@ -307,9 +319,8 @@ def similar_classes(
     near = (F.col("node") > F.col("hub_node")) & (F.col("component") != F.col("hub_component"))
     near &= follow * (100 + percent) >= both * percent
     left = placed.join(other, "gram").where(near).select("node", F.col("hub_node").alias("hub")).distinct()
-    similar_pairs(left, table, texts, size, percent, classes).write.parquet(f"{folder}/links/round=2")
-    links = spark.read.parquet(f"{folder}/links").select("node", "hub")
-    classed = connected_components(nodes, _both_ends(links))
+    similar_pairs(left, table, texts, size, percent, classes).write.parquet(f"{folder}/links/classes")
+    classed = merged_classes(classed, spark.read.parquet(f"{folder}/links/classes"))
 
     names = table.groupBy("node").agg(F.min("id").alias("least")).where("node is not null")
     named = names.join(classed, "node", "left").withColumn("component", F.coalesce("component", "node"))
