@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -113,6 +114,36 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {i: (len(sets[i]), component[i]) for i in sets} == {i: (r.n_shingles, r.component_id) for i, r in rows.items()}
 
 
+def test_linked_classes_merge_and_others_stay(spark):
+    classed = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6)], "node long, component long")
+    links = spark.createDataFrame([(2, 3), (5, 4), (5, 3)], "node long, hub long")
+    merged = shingle_join.merged_classes(classed, links)
+    assert {r.node: r.component for r in merged.collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6}
+    assert shingle_join.merged_classes(classed, links.limit(0)).count() == 6
+
+
+def test_chains_of_near_duplicates_match_all_pairs(spark):
+    """Texts made up for the test: each changes a few words of an earlier one, so that links form long chains."""
+    rng = random.Random(5)
+    texts = [[f"w{rng.randrange(400)}" for _ in range(80)] for _ in range(6)]
+    for _ in range(150):
+        text = list(rng.choice(texts[-20:]))
+        for _ in range(rng.randint(1, 3)):
+            text[rng.randrange(len(text))] = f"w{rng.randrange(400)}"
+        texts.append(text)
+    sets = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in texts]
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = [new if c == old else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = by_id(shingle_join.similar_classes(docs), "id")
+    assert component == [rows[i].component_id for i in range(len(texts))]
+    assert 1 < len(set(component)) < len(texts)
+
+
 def test_quality_measures_match_counting(docs):
     rows = {row.doc.doc_id: row.quality for row in quality.rate_quality(docs).collect()}
     for i, text in enumerate(TEXTS):
