@@ -6,6 +6,8 @@ ending there that occurs in some template (the matching statistics).  Long runs
 of one template in rising order are chained into the span of text they cover; a
 span counts when it covers enough of its template.  Phrases are templates too
 short to chain: every place where their words stand one after the other counts.
+Notices that differ in a word or two, like those of the Creative Commons licences,
+are also matched whole, and the longest one at a place is the one that counts.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters; ASCII
 letters match in either case.  A null or empty text has no words and no hits.
@@ -14,6 +16,7 @@ Rows are never dropped or merged, and columns other than the two named are not r
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -62,11 +65,38 @@ TEMPLATES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at",
     ),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 )
 
+#: Conditions of the Creative Commons licences and how their names spell them.
+CONDITIONS = {
+    "sa": ("sharealike", "share alike"),
+    "nc": ("noncommercial", "non commercial"),
+    "nd": ("noderivs", "noderivatives", "no derivs", "no derivatives", "no derivative works"),
+}
+
+
+def creative_commons_notices() -> dict[str, str]:
+    """Wordings that name a Creative Commons licence by code, full name or address, and their labels."""
+    names = {"creative commons license": "cc", "creative commons licence": "cc"}
+    names |= dict.fromkeys(("cc0", "creative commons zero", "creativecommons org publicdomain zero"), "cc0")
+    for conditions in ((), ("sa",), ("nc",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        for order in permutations(conditions):
+            code = " ".join(("by", *order))
+            spelled = [" ".join(x) for x in product(["creative commons attribution"], *(CONDITIONS[c] for c in order))]
+            wordings = [f"cc {code}", f"creative commons {code}", f"creativecommons org licenses {code}", *spelled]
+            names |= dict.fromkeys(wordings, "-".join(("cc-by", *conditions)))
+    openings = ("", *(f"{x}under {article}" for x in ("", "licensed ") for article in ("", "a ", "the ")))
+    endings = ("", " license", " licence", " 1 0", " 2 0", " 2 5", " 3 0", " 4 0")
+    # "By" may also begin the name of an author, so these two need more words to be a licence.
+    return {
+        f"{opening}{name}{ending}": label
+        for opening, (name, label), ending in product(openings, names.items(), endings)
+        if ending or not (name == "creative commons by" or (name in ("cc by", "cc0") and not opening))
+    }
+
+
+NOTICES = creative_commons_notices()
+
 HITS = T.ArrayType(T.StructType([T.StructField("label", T.StringType()), T.StructField("first_word", T.LongType())]))
 SPANS = T.ArrayType(
     T.StructType(
@@ -146,14 +176,16 @@ class LicenceMatcher:
     def __init__(
         self,
         phrases: dict[str, str],
+        notices: dict[str, str],
         templates: tuple[tuple[str, str], ...],
         min_match: int,
         max_gap: int,
         min_coverage: float,
     ):
         self.min_match, self.max_gap, self.min_coverage = min_match, max_gap, min_coverage
-        self.labels = [*phrases.values(), *(label for label, _ in templates)]
-        wording = pa.array([*phrases, *(text for _, text in templates)], pa.string())
+        self.labels = [*phrases.values(), *notices.values(), *(label for label, _ in templates)]
+        wording = pa.array([*phrases, *notices, *(text for _, text in templates)], pa.string())
+        self.phrases, whole_ones = len(phrases), len(phrases) + len(notices)
         (block,) = text_blocks(wording, block_bytes=1 << 40)
         hashes, bounds = word_hashes(block, PLAIN_WORDS)
         self.vocabulary = np.unique(hashes)
@@ -161,17 +193,17 @@ class LicenceMatcher:
         sequences = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
         self.sizes = [len(x) for x in sequences]
         self.automaton = SuffixAutomaton(sequences)
-        # A phrase ends wherever it is a suffix of what was matched, so states take over those of their links.
+        # A phrase or notice ends wherever it is a suffix of what was matched, so states take over those of their links.
         self.phrase_ends: list[set[tuple[int, int]]] = [set() for _ in self.automaton.ends]
         length, link = self.automaton.length, self.automaton.link
         for state in sorted(range(1, len(length)), key=length.__getitem__):
-            own = {(p, self.sizes[p]) for p, at in self.automaton.ends[state] if p < len(phrases) and at + 1 == self.sizes[p]}
+            own = {(p, self.sizes[p]) for p, at in self.automaton.ends[state] if p < whole_ones and at + 1 == self.sizes[p]}
             whole = {(p, size) for p, size in own if length[link[state]] < size <= length[state]}
             self.phrase_ends[state] = whole | self.phrase_ends[link[state]]
-        self.template_ends = [sorted((t, at) for t, at in ends if t >= len(phrases)) for ends in self.automaton.ends]
+        self.template_ends = [sorted((t, at) for t, at in ends if t >= whole_ones) for ends in self.automaton.ends]
 
-    def scan(self, tokens: list[int], first: int, hits: list, runs: list) -> None:
-        """Stream consecutive known words; add phrase places and maximal runs (start, length, state)."""
+    def scan(self, tokens: list[int], first: int, hits: list, notices: list, runs: list) -> None:
+        """Stream consecutive known words; add phrase places, notices and maximal runs (start, length, state)."""
         step, state, matched = self.automaton.step, 0, 0
         for place, token in enumerate(tokens, first):
             earlier, before = state, matched
@@ -179,11 +211,22 @@ class LicenceMatcher:
             if matched <= before and before >= self.min_match:
                 runs.append((place - before, before, earlier))
             for phrase, size in self.phrase_ends[state]:
-                if size <= matched:
+                if size <= matched and phrase < self.phrases:
                     hits.append((self.labels[phrase], place - size + 1))
+                elif size <= matched:
+                    notices.append((self.labels[phrase], place - size + 1, place, 1.0))
         if matched >= self.min_match:
             runs.append((first + len(tokens) - matched, matched, state))
 
+    @staticmethod
+    def longest(notices: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+        """The notices that do not lie within a longer one."""
+        kept: list[tuple[str, int, int, float]] = []
+        for notice in sorted(notices, key=lambda x: (x[1], -x[2])):
+            if not kept or notice[2] > kept[-1][2]:
+                kept.append(notice)
+        return kept
+
     def chain(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
         """Join runs that follow each other in both the text and a template into covered spans."""
         spans: list[tuple[str, int, int, float]] = []
@@ -211,7 +254,7 @@ class LicenceMatcher:
                 open_chains[template] = [start, start + length - 1, places[0], length]
         for template in list(open_chains):
             close(template)
-        return sorted(spans, key=lambda span: (span[1], span[2], span[0]))
+        return spans
 
     def match(self, block: Block) -> tuple[np.ndarray, list[list], list[list]]:
         """Word counts, phrase places and covered spans of each text of a block."""
@@ -226,16 +269,20 @@ class LicenceMatcher:
         texts = np.searchsorted(bounds, flips[::2], side="right") - 1
         count = len(bounds) - 1
         hits: list[list] = [[] for _ in range(count)]
+        notices: list[list] = [[] for _ in range(count)]
         runs: list[list] = [[] for _ in range(count)]
         for text, begin, end in zip(texts.tolist(), flips[::2].tolist(), flips[1::2].tolist(), strict=True):
-            self.scan(ids[begin : end + 1].tolist(), begin - int(bounds[text]), hits[text], runs[text])
-        return np.diff(bounds), hits, [self.chain(x) if x else [] for x in runs]
+            self.scan(ids[begin : end + 1].tolist(), begin - int(bounds[text]), hits[text], notices[text], runs[text])
+        spans = [self.longest(x) + self.chain(y) if x or y else [] for x, y in zip(notices, runs, strict=True)]
+        return np.diff(bounds), hits, [sorted(x, key=lambda span: (span[1], span[2], span[0])) for x in spans]
 
 
 @lru_cache(maxsize=4)
-def matcher(phrases: tuple, templates: tuple, min_match: int, max_gap: int, min_coverage: float) -> LicenceMatcher:
+def matcher(
+    phrases: tuple, notices: tuple, templates: tuple, min_match: int, max_gap: int, min_coverage: float
+) -> LicenceMatcher:
     """A worker's matcher, kept between its tasks."""
-    return LicenceMatcher(dict(phrases), templates, min_match, max_gap, min_coverage)
+    return LicenceMatcher(dict(phrases), dict(notices), templates, min_match, max_gap, min_coverage)
 
 
 def scan_licenses(
@@ -247,12 +294,13 @@ def scan_licenses(
     min_match: int = 3,
     max_gap: int = 8,
     min_coverage: float = 0.8,
+    notices: dict[str, str] = NOTICES,
 ) -> DataFrame:
     """Licence phrases and template spans of every text.
 
     Columns: the id column, ``n_words``, ``phrases`` (label and first word of
     every place) and ``spans`` (label, first and last word, and the share of the
-    template that is covered).  Runs shorter than ``min_match`` words are not
+    template that is covered; 1 for a notice).  Runs shorter than ``min_match`` words are not
     chained, nor runs more than ``max_gap`` words apart.
     """
     schema = T.StructType(
@@ -263,7 +311,7 @@ def scan_licenses(
             T.StructField("spans", SPANS),
         ]
     )
-    settings = (tuple(phrases.items()), templates, min_match, max_gap, min_coverage)
+    settings = (tuple(phrases.items()), tuple(notices.items()), templates, min_match, max_gap, min_coverage)
     hit_type = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64())]))
     span_fields = [("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64())]
     span_type = pa.list_(pa.struct([*span_fields, ("coverage", pa.float64())]))

@@ -99,6 +99,29 @@ def test_licence_phrases_and_templates(docs):
     assert all(not row.phrases and not row.spans for i, row in rows.items() if i not in (0, 11))
 
 
+def test_creative_commons_notices_in_their_usual_wordings(spark):
+    """Lines made up for the test, in wordings that web pages use."""
+    lines = {
+        "Licensed under CC BY 3.0": ["cc-by"],
+        "Licensed under CC BY-SA 3.0": ["cc-by-sa"],
+        "Licensed under CC BY-SA 4.0.": ["cc-by-sa"],
+        "This text is licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "Released under CC BY-NC-ND 4.0": ["cc-by-nc-nd"],
+        "Photo: A. Smith, CC-BY-ND-2.5": ["cc-by-nd"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License": ["cc-by-sa"],
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": ["cc-by-nc-nd"],
+        "Terms: https://creativecommons.org/licenses/by-nc/2.0/": ["cc-by-nc"],
+        "Licensed under a Creative Commons License": ["cc"],
+        "Data under CC0 1.0": ["cc0"],
+        "The letter went to Ann, cc by mail to Bob": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    rows = by_id(licenses.scan_licenses(docs))
+    assert {text: [x.label for x in rows[i].spans] for i, text in enumerate(lines)} == lines
+    assert (rows[1].spans[0].first_word, rows[1].spans[0].last_word) == (0, 6)
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = {}
     for i, text in enumerate(TEXTS):
