@@ -16,12 +16,12 @@ from larder.workspace import new_work_dir
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that have letters and are mainly in one of the languages learned from the labelled ones.
+    """Keep documents that have letters and that the languages learned from the labelled ones explain, alone or together.
 
-    Documents without text go.  If none is labelled, no language is known and nothing is kept.
+    Documents without text go.  If none is labelled, there is nothing to compare with and all with letters stay.
     """
     found = language.language_of(language.train_language_model(docs), F.col("text"))
-    return docs.where(found["share"] >= 0.5)
+    return docs.where(found["explained"])
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ Training counts three-byte n-grams of the letters per language over all
 labelled texts.  A text is then explained as a mixture: expectation-maximisation
 estimates which share of its n-grams each language wrote.  A language joins the
 text's set only if the likelihood it adds outweighs a penalty that grows with
-the logarithm of the text's length.
+the logarithm of the text's length.  The languages explain the text if its n-grams
+are nearer to the likelihood that labelled texts have than to that of random ones.
 
 Results: a text that is null or has no letter is ``und`` with score 0, as is every
-text when nothing could be learned.  Equal shares go to the language that sorts
+text when nothing could be learned.  Texts with letters count as explained as long as
+nothing speaks against it: no n-gram, or no language to compare with.  Equal shares go to the language that sorts
 first.  Training ignores rows without text or label.
 """
 
@@ -29,6 +31,7 @@ PREDICTION = T.StructType(
         T.StructField("lang", T.StringType()),
         T.StructField("share", T.DoubleType()),
         T.StructField("languages", T.ArrayType(T.StringType())),
+        T.StructField("explained", T.BooleanType()),
     ]
 )
 
@@ -114,17 +117,35 @@ def mixture(
     return share, np.bincount(text, counts * np.log(np.einsum("lg,gl->g", likely, share[text])), texts)
 
 
+def is_explained(model: LanguageModel, share: np.ndarray, value: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Whether the languages of each text explain its ``total`` n-grams of log-likelihood ``value``.
+
+    The border lies halfway between the mean of labelled texts and chance.  Short texts
+    may miss it by three standard errors, where three neighbouring n-grams count as one.
+    """
+    logs = np.log(model.grams)
+    usual = (model.grams * logs).sum(axis=1)
+    spread = np.sqrt(np.maximum((model.grams * logs**2).sum(axis=1) - usual**2, 0))
+    least = share @ (usual - GRAM_BITS * np.log(2)) / 2
+    error = share @ spread / np.sqrt(np.maximum(total, 1) / 3)
+    return (total == 0) | (value >= total * (least - 3 * error))
+
+
 def predict_block(
     model: LanguageModel, block: Block, penalty: float, rounds: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's language shares after choosing its set of languages; all zero without n-grams."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's language shares after choosing its set of languages, whether it has n-grams, and is explained.
+
+    Shares are all zero without n-grams.
+    """
     texts, languages = len(block.offsets) - 1, len(model.languages)
     bins, text = gram_bins(block)
     keys, counts = np.unique(text << GRAM_BITS | bins, return_counts=True)
     bins, text = keys & ((1 << GRAM_BITS) - 1), keys >> GRAM_BITS
     full, _ = mixture(model.grams, bins, counts, text, np.ones((texts, languages)), rounds)
     place = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-    cost = penalty * np.log(np.bincount(text, counts, texts) + 2)
+    total = np.bincount(text, counts, texts)
+    cost = penalty * np.log(total + 2)
     best, value = mixture(model.grams, bins, counts, text, (place < 1).astype(float), 1)
     going = np.ones(texts, dtype=bool)
     for size in range(2, languages + 1):
@@ -140,11 +161,11 @@ def predict_block(
         going[rows] = True
         if not len(rows):
             break
-    return best, np.bincount(text, minlength=texts) > 0
+    return best, total > 0, is_explained(model, best, value, total)
 
 
 def language_of(model: LanguageModel, text: Column, penalty: float = 3.0, rounds: int = 8) -> Column:
-    """A column with a text's main language, its share, and all languages of the text, largest share first."""
+    """A column with a text's main language, its share, all its languages, largest share first, and if they explain it."""
     import pandas as pd
 
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -152,19 +173,22 @@ def language_of(model: LanguageModel, text: Column, penalty: float = 3.0, rounds
         for block in text_blocks(pa.Array.from_pandas(texts, type=pa.string())):
             count = len(block.offsets) - 1
             if not model.languages:
-                rows += [(UNKNOWN, 0.0, [])] * count
+                rows += [(UNKNOWN, 0.0, [], True)] * count
                 continue
-            shares, known = predict_block(model, block, penalty, rounds)
+            shares, known, explained = predict_block(model, block, penalty, rounds)
             order = np.argsort(-shares, axis=1, kind="stable")
             for k, (share, ranked) in enumerate(zip(shares, order.tolist(), strict=True)):
                 # A text too short for n-grams may be in any language; the first one learned stands for all.
                 present = [i for i in ranked if share[i] > 0] if known[k] else ranked[:1]
                 top = min(1.0, float(share[ranked[0]])) if known[k] else 1.0 / len(model.languages)
-                rows.append((model.languages[ranked[0]], top, [model.languages[i] for i in present]))
+                rows.append((model.languages[ranked[0]], top, [model.languages[i] for i in present], bool(explained[k])))
         return pd.DataFrame(rows, columns=PREDICTION.names)
 
     unknown = F.struct(
-        F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("share"), F.array().cast("array<string>").alias("languages")
+        F.lit(UNKNOWN).alias("lang"),
+        F.lit(0.0).alias("share"),
+        F.array().cast("array<string>").alias("languages"),
+        F.lit(False).alias("explained"),
     )
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return F.when(has_letter, F.pandas_udf(predict, PREDICTION)(text)).otherwise(unknown)
