@@ -101,13 +101,17 @@ def nearest_neighbours(
             points, places = vectors_of(left, "vector", size), vectors_of(right, "vector", size)
             scores = probe(places, points, longest, tables, projections, width, visit)
             scores[ids[:, None] == names[None]] = -np.inf
-            most = min(k, len(names))
-            # Repeated ids may take several places, hence all that tie with the k-th distinct one stay.
+            # The best row of each id counts, so repeated ids take one place among the k.
             rounded = np.round(scores, 12)
-            least = np.partition(rounded, len(names) - most, axis=1)[:, len(names) - most]
+            by_id = np.argsort(names, kind="stable")
+            firsts = np.unique(names[by_id], return_index=True)[1]
+            best = np.maximum.reduceat(rounded[:, by_id], firsts, axis=1)
+            most = min(k, len(firsts))
+            least = np.partition(best, len(firsts) - most, axis=1)[:, len(firsts) - most]
             for i in range(len(ids)):
                 near = np.flatnonzero((rounded[i] >= least[i]) & (scores[i] > -np.inf))
-                near = near[np.lexsort((names[near], -rounded[i][near]))][:most]
+                near = near[np.lexsort((names[near], -rounded[i][near]))]
+                near = near[np.sort(np.unique(names[near], return_index=True)[1])[:most]]
                 found.append((np.full(len(near), ids[i]), names[near], (places[near] * points[i]).sum(axis=1)))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], []]
         kinds = (pa.int64(), pa.int64(), pa.float64())

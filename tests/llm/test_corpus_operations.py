@@ -237,6 +237,20 @@ def test_neighbours_find_nearly_all_of_the_nearest(spark):
     assert hits >= 0.9 * 300
 
 
+def all_nearest(points, query, k):
+    scores = points @ points[query]
+    scores[query] = -np.inf
+    return np.lexsort((np.arange(len(points)), -scores))[:k].tolist()
+
+
+def test_repeated_vectors_take_one_place_among_the_nearest(spark):
+    points = np.random.default_rng(6).normal(size=(80, 8))
+    rows = [(i, x.tolist()) for i, x in enumerate(points)] * 3
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id < 5"), k=10, visit=1.0).orderBy("rank").collect()
+    assert all([r.vec_id for r in found if r.query_id == i] == all_nearest(points, i, 10) for i in range(5))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert bpe.encode_texts(none, path("byte_bpe_50k.tiktoken")).count() == 0
