@@ -9,8 +9,8 @@ hold ``visit`` of the vectors.  What it finds in all tables is ranked by the exa
 inner product in double precision.
 
 Queries meet the rows in blocks, so no task holds more than one block of each and
-equal vectors cannot crowd one task.  Ties go to the smaller id; scores that agree
-to 12 decimals count as ties.
+equal vectors cannot crowd one task.  Every exact score adds its products in the same
+order, so equal vectors tie.  Ties go to the smaller id.
 
 Results: vectors that are null, empty or zero, that hold a null or a number that is
 not finite, or whose length is not the most frequent one take no part.  Rows with the
@@ -102,17 +102,20 @@ def nearest_neighbours(
             scores = probe(places, points, longest, tables, projections, width, visit)
             scores[ids[:, None] == names[None]] = -np.inf
             # The best row of each id counts, so repeated ids take one place among the k.
-            rounded = np.round(scores, 12)
             by_id = np.argsort(names, kind="stable")
             firsts = np.unique(names[by_id], return_index=True)[1]
-            best = np.maximum.reduceat(rounded[:, by_id], firsts, axis=1)
+            best = np.maximum.reduceat(scores[:, by_id], firsts, axis=1)
             most = min(k, len(firsts))
             least = np.partition(best, len(firsts) - most, axis=1)[:, len(firsts) - most]
+            # Matrix products add in any order; rows within their rounding error of the last place stay.
+            lengths = np.linalg.norm(points, axis=1) * np.linalg.norm(places, axis=1).max()
+            least -= 2 * size * np.finfo(float).eps * lengths
             for i in range(len(ids)):
-                near = np.flatnonzero((rounded[i] >= least[i]) & (scores[i] > -np.inf))
-                near = near[np.lexsort((names[near], -rounded[i][near]))]
-                near = near[np.sort(np.unique(names[near], return_index=True)[1])[:most]]
-                found.append((np.full(len(near), ids[i]), names[near], (places[near] * points[i]).sum(axis=1)))
+                near = np.flatnonzero((scores[i] >= least[i]) & (scores[i] > -np.inf))
+                exact = np.cumsum(places[near] * points[i], axis=1)[:, -1]
+                order = np.lexsort((names[near], -exact))
+                order = order[np.sort(np.unique(names[near][order], return_index=True)[1])[:most]]
+                found.append((np.full(len(order), ids[i]), names[near][order], exact[order]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], []]
         kinds = (pa.int64(), pa.int64(), pa.float64())
         names = ("query_id", "vec_id", "score")
@@ -121,7 +124,7 @@ def nearest_neighbours(
     asked = dealt(asked, "chunk", chunks, "block", blocks).groupBy("block", "chunk")
     rows = dealt(rows, "block", blocks, "chunk", chunks).groupBy("block", "chunk")
     found = asked.cogroup(rows).applyInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -251,6 +251,17 @@ def test_repeated_vectors_take_one_place_among_the_nearest(spark):
     assert all([r.vec_id for r in found if r.query_id == i] == all_nearest(points, i, 10) for i in range(5))
 
 
+def test_short_vectors_are_ranked_by_their_exact_scores(spark):
+    points = np.random.default_rng(7).normal(size=(80, 8)) * 1e-8
+    points[70:] = points[9]
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id < 10"), k=10, visit=1.0).orderBy("rank").collect()
+    for i in range(10):
+        scores = [sum(a * b for a, b in zip(x, points[i], strict=True)) for x in points]
+        nearest = sorted((j for j in range(80) if j != i), key=lambda j: (-scores[j], j))[:10]
+        assert [(r.vec_id, r.score) for r in found if r.query_id == i] == [(j, scores[j]) for j in nearest]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert bpe.encode_texts(none, path("byte_bpe_50k.tiktoken")).count() == 0
