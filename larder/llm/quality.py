@@ -1,7 +1,8 @@
 """Quality rules that clean a text line by line before judging it.
 
 Lines fail if they are noise (runs of marks and symbols), navigation (items parted by
-bars or arrows) or boilerplate (short lines with stock phrases).  A document is
+bars or arrows) or boilerplate (short lines with whole stock phrases; single words
+like "cookie" also stand in recipes and stories).  A document is
 rejected if it is short, repeats itself, or loses too much of its text with these
 lines.  Everything is built-in functions, so texts never leave the JVM.
 
@@ -18,9 +19,16 @@ SYMBOL = r"[#*$%&|<>]"
 #: Several marks in a row, as in "word!!" or "word***".
 NOISE = r"[#*$%&<>=~^]{2,}|[!?]{2,}"
 SEPARATOR = r"[|»›•→]"
+#: Names of pages that footers link to.
+FOOTER = r"(terms of (use|service)|terms (and|&) conditions|(privacy|cookie) (policy|notice|settings|preferences))"
 BOILERPLATE = (
-    r"(?i)all rights reserved|terms of (use|service)|privacy policy|cookie|enable javascript|lorem ipsum"
-    r"|subscribe to our|sign up for|click here|skip to (main )?content|powered by"
+    r"(?i)\ball rights reserved\b|\blorem ipsum dolor\b|\bskip to (main )?content\b"
+    r"|\b(we|(this|our) (web)?site) uses? cookies\b|\b(accept|reject|allow|manage) (all )?cookies\b|\b(use|usage) of cookies\b"
+    r"|\bplease enable (javascript|cookies)\b|\benable javascript (to|in)\b"
+    r"|\bsubscribe to our (\w+ )?(newsletter|mailing list|channel|blog|feed)\b|\bsign up for (our|free)\b"
+    r"|^\W*(please )?click here (to|for|if)\b"
+    r"|\bpowered by (wordpress|blogger|drupal|joomla|shopify|squarespace|wix|mediawiki|phpbb|vbulletin|discourse|disqus)\b"
+    rf"|\bagree to (our|the) {FOOTER}|^\W*((read|see|view) )?(our )?{FOOTER}(\W+(and )?(our )?{FOOTER})*\W*$"
 )
 
 
@@ -52,7 +60,7 @@ def rate_quality(
     (lines with a word, equal to an earlier one), ``n_repeat_words`` (words in windows of
     three that occur twice or more), ``base_failed`` (fewer than ``min_words`` words, or
     more than ``most_repeated`` percent of them repeated), ``clean_text`` (the lines that
-    pass), ``lost_share`` (of the words, with the other lines) and ``kept``.  A line fails
+    pass, and blank ones), ``lost_share`` (of the words, with the other lines) and ``kept``.  A line fails
     with more than ``most_noise`` noisy marks or separators per word; a document that
     loses more than ``most_lost`` of its words is rejected.
     """
@@ -83,7 +91,7 @@ def rate_quality(
     places = ordered.select("*", F.sort_array(F.array_distinct(F.flatten(equal))).alias("places"))
     # Windows that overlap the next one add only the words before it.
     fresh = F.zip_with("places", following(F.col("places")), lambda a, b: F.least(F.lit(3), F.coalesce(b - a, F.lit(3))))
-    passing = F.filter("lines", lambda line: line_passes(line, most_noise))
+    passing = F.filter(F.split("text", "\n"), lambda line: line_passes(line, most_noise))
     measured = places.select(
         "doc",
         F.size("words").cast("long").alias("n_words"),

@@ -186,6 +186,32 @@ def test_quality_rejects_navigation_and_keeps_prose(spark):
     assert rated[3].clean_text == prose
 
 
+def test_quality_cuts_stock_phrases_but_not_their_words(spark):
+    """Lines made up for the test."""
+    recipe = [
+        "Put each cookie on a cold plate.",
+        "",
+        "The old mill was powered by water.",
+        "'Now click here,' said the teacher.",
+        "They wrote the privacy policy in May.",
+        "",
+        " ".join(f"Step{i} takes{i} time{i}." for i in range(20)),
+    ]
+    stock = [
+        "We use cookies to improve this site.",
+        "Accept all cookies",
+        "Proudly powered by WordPress",
+        "Click here to subscribe",
+        "Privacy Policy | Terms of Service",
+        "© 2020 Example. All rights reserved.",
+        "Subscribe to our weekly newsletter!",
+    ]
+    text = "\n".join([*stock[:4], *recipe, *stock[4:]])
+    rated = quality.rate_quality(spark.createDataFrame([(1, text)], "doc_id int, text string"), most_lost=0.9).first().quality
+    assert rated.clean_text == "\n".join(recipe)
+    assert rated.kept
+
+
 def test_mix_targets_and_copies(docs):
     weights = mixing.cyclic_weights(mixing.source_sizes(docs))
     rows = mixing.with_copies(docs, weights).collect()
