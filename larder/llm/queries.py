@@ -1,7 +1,7 @@
 """Each corpus operation applied to a folder of tables, with one digest row per document.
 
-``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source) and
-``embeddings.parquet`` (vec_id, embedding).  Tokenizer files come from the folder that
+``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source),
+``embeddings.parquet`` (vec_id, embedding, label) and ``benchmark.parquet`` (item_id, text).  Tokenizer files come from the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from larder.llm import (
     bpe,
+    centroids,
+    contamination,
     language,
     licenses,
     mixing,
@@ -24,11 +26,15 @@ from larder.llm import (
     shingle_join,
     token_counts,
     token_files,
+    vector_codes,
 )
 from larder.sources.tables import read_table
+from larder.workspace import new_work_dir
 
 END_ID = 2
 CONTEXT_TOKENS = 4096
+#: Labels whose sums are sent to all workers instead of being joined by a shuffle.
+SENT_LABELS = 1_000_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -125,3 +131,43 @@ def token_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, and whether it is longer than a context."""
     counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def vector_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with the tightness of the clusters."""
+    found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), size=64)
+    clusters = [(i, n, centroids.digest(c)) for i, (n, c) in enumerate(zip(found.inertia, found.centroids, strict=True))]
+    each = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, centroid_sha256 string")
+    joined = found.rows.join(F.broadcast(each), "cluster").withColumn("inertia", F.lit(sum(found.inertia)).cast("long"))
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every vector and what coding loses, for the vector and for its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded = vector_codes.compress_vectors(vectors)
+    rows = coded.rows.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    folder = new_work_dir(spark, "label-errors")
+    rows.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error")).write.parquet(folder)
+    labels = spark.read.parquet(folder)
+    if labels.count() <= SENT_LABELS:
+        labels = F.broadcast(labels)
+    joined = rows.join(labels, F.col("label").eqNullSafe(F.col("own")))
+    digest = F.lit(centroids.digest(coded.codebooks)).alias("codebooks_sha256")
+    return joined.select("vec_id", "code", "error", "label_error", digest)
+
+
+def contamination_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = contamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("passages", F.lit(0).cast("long"), lambda total, run: total + run["n_words"])
+    names = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+        "passages",
+    )
