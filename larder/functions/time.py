@@ -69,6 +69,17 @@ def iso_stamp(run_at: datetime) -> str:
     return run_at.astimezone(timezone.utc).isoformat()
 
 
+def iso_text(ts: Column) -> Column:
+    """The text of :func:`iso_stamp` for a timestamp column, whatever the session time zone."""
+    micros = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+    second, fraction = floor_div(micros, MICROS_PER_SECOND), F.pmod(micros, F.lit(MICROS_PER_SECOND))
+    clock = F.format_string(
+        "T%02d:%02d:%02d", floor_div(second, 3600), F.pmod(floor_div(second, 60), F.lit(60)), F.pmod(second, F.lit(60))
+    )
+    after = F.when(fraction > 0, F.format_string(".%06d", fraction)).otherwise("")
+    return F.concat(utc_date(ts).cast("string"), clock, after, F.lit("+00:00"))
+
+
 def ts_literal(instant: datetime) -> Column:
     """A timestamp literal for an aware datetime, independent of the session time zone."""
     return F.timestamp_micros(F.lit(epoch_micros(instant)))

@@ -16,12 +16,16 @@ def _read(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """Standalone DuckDB SQL for query ``name`` over views named like the tables.
+    """Standalone DuckDB SQL for query ``name`` over views named like the tables."""
+    return composed_sql(_read(name))
 
-    A file may start with ``-- uses: a b``; the shared fragments ``_a.sql`` and
+
+def composed_sql(text: str) -> str:
+    """SQL text with the shared fragments that it names.
+
+    It may start with ``-- uses: a b``; the shared fragments ``_a.sql`` and
     ``_b.sql`` are then prepended as common table expressions, in that order.
     """
-    text = _read(name)
     lines = text.splitlines()
     if not lines or not lines[0].startswith("-- uses:"):
         return text

@@ -19,6 +19,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,15 @@ class FeedUnavailable(RuntimeError):
 
 @dataclass(frozen=True)
 class Answer:
-    """One HTTP answer: status code and body text (``timed_out`` when no answer came)."""
+    """One HTTP answer: status code and body text (``timed_out`` when no answer came).
+
+    ``received_at`` is set for answers that were recorded earlier; others arrive now.
+    """
 
     status: int | None
     body: str
     timed_out: bool = False
+    received_at: datetime | None = None
 
 
 def http_get(url: str, headers: dict[str, str], timeout_s: float) -> Answer:
@@ -89,6 +94,31 @@ def fetch_with_retry(
     raise FeedUnavailable(f"feed unavailable after {max_attempts} attempts")
 
 
+@dataclass(frozen=True)
+class Requests:
+    """How pages are requested: address, page size, fields, sender, time limits, and what sends and waits."""
+
+    base: str
+    page_size: int = 100
+    fields: str = ",".join(RECORD_FIELDS)
+    user_agent: str | None = None
+    timeout_s: float = 30.0
+    max_attempts: int = MAX_ATTEMPTS
+    pause_s: float = 2.0
+    transport: Callable[[str, dict[str, str], float], Answer] = http_get
+    sleep: Callable[[float], None] = time.sleep
+
+    def pages(self, first: int, last: int) -> Iterator[tuple[int, Answer, int]]:
+        """Request pages one after the other: each page's number, answer and attempts."""
+        headers = {"User-Agent": self.user_agent or USER_AGENT}
+        for page in range(first, last + 1):
+            url = page_url(self.base, page, self.page_size, self.fields)
+            get = lambda: self.transport(url, headers, self.timeout_s)
+            yield page, *fetch_with_retry(get, self.max_attempts, self.sleep)
+            if page < last:
+                self.sleep(self.pause_s)
+
+
 @dataclass(frozen=True)
 class PageRange(InputPartition):
     first: int
@@ -97,17 +127,11 @@ class PageRange(InputPartition):
 
 class FeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str], transport, sleep):
-        self.base = options["url"]
         self.n_pages = int(options.get("n_pages", "5"))
-        self.page_size = int(options.get("page_size", "100"))
-        self.fields = options.get("fields", ",".join(RECORD_FIELDS))
-        self.user_agent = options.get("user_agent") or USER_AGENT
-        self.timeout_s = float(options.get("timeout_s", "30"))
-        self.max_attempts = int(options.get("max_attempts", str(MAX_ATTEMPTS)))
-        self.pause_s = float(options.get("pause_s", "2"))
         self.n_partitions = max(1, int(options.get("partitions", "1")))
-        self.transport = transport
-        self.sleep = sleep
+        kinds = {"page_size": int, "fields": str, "user_agent": str, "timeout_s": float, "max_attempts": int, "pause_s": float}
+        given = {name: kind(options[name]) for name, kind in kinds.items() if name in options}
+        self.requests = Requests(options["url"], transport=transport, sleep=sleep, **given)
 
     def partitions(self) -> list[PageRange]:
         if self.n_pages <= 0:
@@ -117,15 +141,8 @@ class FeedReader(DataSourceReader):
         return [PageRange(p, min(p + size - 1, self.n_pages)) for p in range(1, self.n_pages + 1, size)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        headers = {"User-Agent": self.user_agent}
-        for page in range(partition.first, partition.last + 1):
-            url = page_url(self.base, page, self.page_size, self.fields)
-            answer, attempts = fetch_with_retry(
-                lambda: self.transport(url, headers, self.timeout_s), self.max_attempts, self.sleep
-            )
+        for page, answer, attempts in self.requests.pages(partition.first, partition.last):
             yield (page, answer.status, attempts, answer.body)
-            if page < partition.last:
-                self.sleep(self.pause_s)
 
 
 class FeedSource(DataSource):
