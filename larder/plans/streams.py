@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.plans.lake import backfill_lake
 from larder.sources.tables import raw_products
 from larder.streaming.common import table_stream
+from larder.streaming.feed_load import stream_feed_outages, stream_feed_sessions
 from larder.streaming.jobs import (
     stream_current_products,
     stream_daily_volume,
@@ -45,3 +46,15 @@ def stream_fetch_monitor_query(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "fetch-stream")
     attempts = table_stream(spark, data_dir, "fetch_attempts")
     return stream_fetch_monitor(spark, attempts, f"{work}/out", f"{work}/checkpoint")
+
+
+def stream_feed_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of requests to the feed, kept current over the attempt log."""
+    work = new_work_dir(spark, "sessions-stream")
+    return stream_feed_sessions(spark, table_stream(spark, data_dir, "fetch_attempts"), work, f"{work}/checkpoint")
+
+
+def stream_feed_outages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outage alarms of the feed, kept current over the attempt log."""
+    work = new_work_dir(spark, "outages-stream")
+    return stream_feed_outages(spark, table_stream(spark, data_dir, "fetch_attempts"), work, f"{work}/checkpoint")

@@ -59,18 +59,21 @@ class VersionedTable:
         spark.createDataFrame([(int(batch_id), path)], "batch_id long, path string").write.mode("append").parquet(self.log)
         return path
 
-    def latest_path(self, spark: SparkSession) -> str | None:
+    def latest_path(self, spark: SparkSession, before: int | None = None) -> str | None:
+        """The newest version's folder, or the newest of batches before a given one."""
         try:
             log = spark.read.parquet(self.log)
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
         row = log.orderBy(F.col("batch_id").desc()).select("path").first()
         return row.path if row else None
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        path = self.latest_path(spark)
+    def read(self, spark: SparkSession, schema: T.StructType | str, before: int | None = None) -> DataFrame:
+        path = self.latest_path(spark, before)
         if path is None:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = ("raw_products", "ingest_runs", "fetch_attempts", "api_pages", "quality_rules")
+PROJECT_TABLES = ("raw_products", "ingest_runs", "fetch_attempts", "api_pages", "quality_rules", "verified_grades")
 
 
 def data_root() -> str:

@@ -10,6 +10,7 @@ from larder.plans import (
     catalog,
     checks,
     feed,
+    grades,
     graphs,
     history,
     jobs,
@@ -86,6 +87,9 @@ QUERIES = {
     "stream_current_products": streams.stream_current_products_query,
     "stream_daily_volume": streams.stream_daily_volume_query,
     "stream_fetch_monitor": streams.stream_fetch_monitor_query,
+    "stream_feed_sessions": streams.stream_feed_sessions_query,
+    "stream_feed_outages": streams.stream_feed_outages_query,
+    "grade_known_at_load": grades.grade_known_at_load_query,
 }
 
 FOLDERS = ("sf0.01", "odd")
