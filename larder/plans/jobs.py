@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from larder.jobs.extract import extract_and_load, ingest_run_to_lake
 from larder.jobs.transform import ModelNames, run_models
 from larder.plans.feed import run_row_counts_query
-from larder.plans.models import dim_products_current, stg_products, stg_view_sql
+from larder.plans.models import (
+    dim_products,
+    dim_products_current,
+    dim_products_with_quantity,
+    stg_products,
+    stg_view_sql,
+)
 from larder.schema import RAW_SCHEMA
 from larder.sinks.lake import lake_schema, read_lake
 from larder.sinks.tables import publish_table, publish_view
@@ -121,3 +127,13 @@ def dim_products_current_query(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{_new_namespace(spark, 'marts', work)}.dim_products_current"
     publish_table(spark, dim_products_current(stg_products(raw_products(spark, data_dir))), table)
     return spark.table(table)
+
+
+def republish_changed_mart_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the product dimension, then republish it from a model with other columns; read the table by its name."""
+    work = new_work_dir(spark, "marts")
+    table = f"{_new_namespace(spark, 'marts', work)}.dim_products"
+    staged = stg_products(raw_products(spark, data_dir))
+    publish_table(spark, dim_products(staged), table)
+    publish_table(spark, dim_products_with_quantity(staged), table)
+    return spark.table(table)

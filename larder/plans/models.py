@@ -54,8 +54,8 @@ def stg_view_sql(raw_table: str) -> str:
     return f"SELECT {', '.join(STG_EXPRESSIONS)} FROM {raw_table} WHERE {STG_FILTER}"
 
 
-def dim_columns(stg: DataFrame) -> DataFrame:
-    """Apply the dimension's column rules to staged rows, one row out per row in."""
+def dim_columns(stg: DataFrame, *more: str) -> DataFrame:
+    """Apply the dimension's column rules to staged rows, one row out per row in; ``more`` columns are copied."""
     return stg.select(
         "product_id",
         "product_name",
@@ -65,6 +65,7 @@ def dim_columns(stg: DataFrame) -> DataFrame:
         "ecoscore_grade",
         first_country(F.col("countries_sold")).alias("primary_country"),
         list_length(F.col("countries_sold")).alias("nb_countries"),
+        *more,
     )
 
 
@@ -73,6 +74,21 @@ def dim_products(stg: DataFrame) -> DataFrame:
     return dim_columns(stg).select(*DIM_COLUMNS)
 
 
+def dim_products_with_quantity(stg: DataFrame) -> DataFrame:
+    """Product dimension for buyers: with the pack quantity, without the environmental grade, and with a narrow country count."""
+    columns = dim_columns(stg, "quantity").withColumn("nb_countries", F.col("nb_countries").cast("int"))
+    return columns.select(
+        "product_id",
+        "product_name",
+        "brands",
+        "primary_category",
+        "quantity",
+        "nutriscore_grade",
+        "primary_country",
+        "nb_countries",
+    )
+
+
 def latest_product_snapshot(stg: DataFrame) -> DataFrame:
     """One current staged row per product, plus the product's number of staged rows."""
     return latest_staged_rows(stg, with_counts=True)

@@ -1,9 +1,11 @@
 """Queries that run the streaming jobs over the catalog's tables until caught up and return their results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.plans.lake import backfill_lake
 from larder.sources.tables import raw_products
+from larder.streaming.balance import stream_grade_balance
 from larder.streaming.common import table_stream
 from larder.streaming.feed_load import stream_feed_outages, stream_feed_sessions
 from larder.streaming.jobs import (
@@ -13,6 +15,8 @@ from larder.streaming.jobs import (
     stream_lake_into_table,
     stream_pages_into_raw,
 )
+from larder.streaming.periods import distinct_products, summarize_days
+from larder.streaming.refetch import stream_pages_to_refetch
 from larder.workspace import new_work_dir
 
 
@@ -58,3 +62,24 @@ def stream_feed_outages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outage alarms of the feed, kept current over the attempt log."""
     work = new_work_dir(spark, "outages-stream")
     return stream_feed_outages(spark, table_stream(spark, data_dir, "fetch_attempts"), work, f"{work}/checkpoint")
+
+
+def stream_pages_to_refetch_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested pages without usable records, from the streamed run, attempt and page tables."""
+    work = new_work_dir(spark, "refetch-stream")
+    runs, attempts, pages = (table_stream(spark, data_dir, name) for name in ("ingest_runs", "fetch_attempts", "api_pages"))
+    return stream_pages_to_refetch(spark, runs, attempts, pages, work, f"{work}/checkpoint")
+
+
+def grade_balance_by_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products gained, lost and held per day, category and grade, kept current over the raw table."""
+    work = new_work_dir(spark, "grade-balance")
+    return stream_grade_balance(spark, table_stream(spark, data_dir, "raw_products"), work, f"{work}/checkpoint")
+
+
+def distinct_products_any_period_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct products per month and over all time, at every level of country, category and grade."""
+    work = new_work_dir(spark, "period-sketches")
+    summarize_days(spark, table_stream(spark, data_dir, "raw_products"), f"{work}/days", f"{work}/checkpoint")
+    months = distinct_products(spark, f"{work}/days", F.substring(F.col("day").cast("string"), 1, 7))
+    return months.unionByName(distinct_products(spark, f"{work}/days", F.lit("all")))

@@ -73,20 +73,34 @@ def publish_table(
 
     The rows are written to a new folder in the namespace's location, and one catalog
     operation then points the table at it, so the table always exists and a failed
-    rebuild leaves it as it was.  The columns must stay the same.  Earlier folders are
-    kept for readers that still use them.  ``check`` sees the new rows before they are
+    rebuild leaves it as it was.  If the columns changed, a new table takes the name
+    instead, and the earlier one stays under ``<name>_until_<suffix>``.  Earlier folders
+    are kept for readers that still use them.  ``check`` sees the new rows before they are
     published and may raise.  Returns the new folder.
     """
     namespace, _, short = name.rpartition(".")
     home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
-    folder = f"{home.rstrip('/')}/{short}-{uuid.uuid4().hex[:10]}"
-    exists = table_exists(spark, name)
-    if exists and [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in df.schema]:
-        raise SchemaMismatch(f"the rebuilt rows have other columns than {name}")
+    suffix = uuid.uuid4().hex[:10]
+    folder = f"{home.rstrip('/')}/{short}-{suffix}"
     df.write.parquet(folder)
     if check:
         check(spark.read.parquet(folder))
-    spark.sql(
-        f"ALTER TABLE {name} SET LOCATION '{folder}'" if exists else f"CREATE TABLE {name} USING parquet LOCATION '{folder}'"
-    )
+    columns = lambda rows: [(f.name, f.dataType) for f in rows.schema]
+    if not table_exists(spark, name):
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+    elif columns(spark.table(name)) == columns(df):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"CREATE TABLE {name}_{suffix} USING parquet LOCATION '{folder}'")
+        take_name(spark, f"{name}_{suffix}", name, f"{name}_until_{suffix}")
     return folder
+
+
+def take_name(spark: SparkSession, new: str, name: str, earlier: str) -> None:
+    """Give the table ``new`` the name of another one, which is kept as ``earlier``, or keeps its name if that fails."""
+    spark.sql(f"ALTER TABLE {name} RENAME TO {earlier}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {earlier} RENAME TO {name}")
+        raise

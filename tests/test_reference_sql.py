@@ -7,6 +7,7 @@ carry NULLs, repeated rows and repeated keys.
 import pytest
 
 from larder.plans import (
+    audit,
     catalog,
     checks,
     feed,
@@ -89,6 +90,10 @@ QUERIES = {
     "stream_fetch_monitor": streams.stream_fetch_monitor_query,
     "stream_feed_sessions": streams.stream_feed_sessions_query,
     "stream_feed_outages": streams.stream_feed_outages_query,
+    "stream_pages_to_refetch": streams.stream_pages_to_refetch_query,
+    "grade_balance_by_day": streams.grade_balance_by_day_query,
+    "records_never_loaded": audit.records_never_loaded_query,
+    "republish_changed_mart": jobs.republish_changed_mart_query,
     "grade_known_at_load": grades.grade_known_at_load_query,
 }
 
