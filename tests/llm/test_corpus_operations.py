@@ -1,6 +1,7 @@
 """Corpus operations against brute-force versions and exact round trips on small rows built here."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -8,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -225,18 +227,79 @@ def test_mix_targets_and_copies(docs):
     assert mixed.count() == sum(r.copies for r in rows)
 
 
-def test_ngram_probabilities_of_all_next_tokens_sum_to_one(docs):
-    folder = ngram_model.train(docs)
-    model = ngram_model.bigram_model(folder)
-    words = np.concatenate([model.files["words", "keys", i] for i in range(model.slices) if model.files["words", "keys", i] is not None])
-    tokens = np.append(words, np.uint64(12345))
-    for context in (words[0], ngram_model.START, np.uint64(999)):
-        _, scores = model.token_scores(np.full(len(tokens), context), tokens)
+@pytest.mark.parametrize("order", [2, 3])
+def test_ngram_probabilities_of_all_next_tokens_sum_to_one(docs, order):
+    folder = ngram_model.train(docs, order=order)
+    model = ngram_model.ngram_model(folder)
+    found = [model.file(f"words-{i}.keys") for i in range(model.slices)]
+    tokens = np.append(np.concatenate([x for x in found if x is not None]), np.uint64(12345))
+    for context in (tokens[:2], tokens[[5, 7]], [ngram_model.START] * 2, np.array([999, 998], np.uint64)):
+        before = np.tile(np.array(context, np.uint64), (len(tokens), 1))[:, 3 - order :]
+        _, scores = model.token_scores(np.column_stack([before, tokens]))
         assert (10**scores).sum() == pytest.approx(1.0)
     rows = by_id(ngram_model.score(docs, folder))
     assert (rows[1].n_tokens, rows[6].n_tokens) == (1, len(WORD.findall(STORY)) + 1)
 
 
+def kneser_ney_by_hand(texts, order):
+    """The model written as its textbook recursion over tuples of words."""
+    split = lambda text: ["<s>"] * (order - 1) + text.lower().split() + ["</s>"]
+    uses = {order: Counter(tuple(t[i : i + order]) for t in map(split, texts) for i in range(len(t) - order + 1))}
+    for length in range(order - 1, 0, -1):
+        uses[length] = Counter(gram[1:] for gram in uses[length + 1])
+    taken = {}
+    for length, counts in uses.items():
+        classes = Counter(counts.values())
+        share = ngram_model.discounts(np.array([classes[k] for k in (1, 2, 3, 4)]))
+        taken[length] = lambda n, share=share: share[min(n, 3) - 1] if n else 0.0
+
+    def chance(gram):
+        length = len(gram)
+        if not gram:
+            return 1 / (len(uses[1]) + 1)
+        after = {g: n for g, n in uses[length].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        total, own = sum(after.values()), uses[length][gram]
+        spare = sum(taken[length](n) for n in after.values())
+        return (own - taken[length](own)) / total + spare / total * chance(gram[1:])
+
+    def score(text):
+        tokens = split(text)
+        return sum(math.log10(chance(tuple(tokens[i : i + order]))) for i in range(len(tokens) - order + 1))
+
+    return score
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_ngram_scores_equal_the_model_written_out(spark, order):
+    """Sentences made up for the test."""
+    draw = random.Random(8)
+    texts = [" ".join(draw.choice(["the", "The", "cat", "dog", "sat", "on", "mat"]) for _ in range(draw.randrange(9))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "the bird sat"])), "doc_id int, text string")
+    rows = by_id(ngram_model.score(docs, ngram_model.train(docs.where("doc_id < 60"), order=order)))
+    by_hand = kneser_ney_by_hand(texts, order)
+    counts = Counter(word for text in texts for word in [*text.lower().split(), "</s>"])
+    for i, text in enumerate([*texts, "the bird sat"]):
+        tokens = [*text.lower().split(), "</s>"]
+        base = sum(math.log10((counts[t] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for t in tokens)
+        assert rows[i].score == pytest.approx(by_hand(text)) and rows[i].base_score == pytest.approx(base)
+        assert (rows[i].n_tokens, rows[i].train_tokens) == (len(tokens), counts.total())
+
+
+def test_counts_beyond_32_bits_stay_whole(tmp_path):
+    many = 5_000_000_000
+    grams = np.array([[3, 4], [3, 5]], np.uint64)
+    batch = ngram_model.sliced(1, grams, np.array([many, 7]), np.zeros(2, np.int64))
+    shorter = ngram_model.level_writer(str(tmp_path), 1, 2, True)(pa.Table.from_batches([batch, batch]))
+    ngram_model.level_writer(str(tmp_path), 1, 1, False)(shorter)
+    np.save(f"{tmp_path}/slices.npy", np.array([1, 2]))
+    model = ngram_model.NgramModel(str(tmp_path))
+    assert model.tokens == 2 * many + 14
+    count, scores = model.token_scores(grams)
+    assert count.tolist() == [2 * many, 14] and 10 ** scores[0] == pytest.approx(1.0)
+
+
 def test_languages_and_mixtures(spark):
     english = "the cat and the dog went to the market with their friends to buy some bread"
     french = "le chat et le chien sont partis au marché avec leurs amis pour acheter du pain"
