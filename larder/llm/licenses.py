@@ -3,8 +3,10 @@
 All templates and short phrases share one generalised suffix automaton over
 their tokens.  Streaming a text through it gives, at every word, the longest run
 ending there that occurs in some template (the matching statistics).  Long runs
-of one template in rising order are chained into the span of text they cover; a
-span counts when it covers enough of its template.  Phrases are templates too
+of one template in rising order are chained into the span of text they cover, in the way
+that covers most of it, so that words which strayed in do not break a chain.  A span counts
+when it covers enough of its template; of templates with much the same wording, the one
+that is covered best does.  Phrases are templates too
 short to chain: every place where their words stand one after the other counts.
 Notices that differ in a word or two, like those of the Creative Commons licences,
 are also matched whole, and the longest one at a place is the one that counts.
@@ -49,6 +51,18 @@ TEMPLATES = (
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ),
+    (
+        "lgpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version.",
+    ),
+    (
+        "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.",
+    ),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -228,33 +242,29 @@ class LicenceMatcher:
         return kept
 
     def chain(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Join runs that follow each other in both the text and a template into covered spans."""
-        spans: list[tuple[str, int, int, float]] = []
-        open_chains: dict[int, list[int]] = {}
-
-        def close(template: int) -> None:
-            begin, end, _, covered = open_chains.pop(template)
-            if covered >= self.min_coverage * self.sizes[template]:
-                spans.append((self.labels[template], begin, end, covered / self.sizes[template]))
-
+        """Join runs that follow each other in both the text and a template into the spans that cover most of it."""
+        spans: list[tuple[float, int, int, int]] = []
+        # Chains that may go on, by template: first word, last word, place in the template, words covered.
+        growing: dict[int, list[tuple[int, int, int, int]]] = {}
         for start, length, state in runs:
-            ends: dict[int, list[int]] = {}
+            end = start + length - 1
             for template, at in self.template_ends[state]:
-                ends.setdefault(template, []).append(at)
-            for template, places in ends.items():
-                chain = open_chains.get(template)
-                if chain:
+                chains = growing.setdefault(template, [])
+                best = (start, length)
+                for first, last, place, covered in chains:
                     # The runs may overlap in the text; only new words of text and template count.
-                    fresh = min(length, start + length - 1 - chain[1])
-                    at = next((x for x in places if x - fresh >= chain[2]), None)
-                    if at is not None and start - chain[1] <= self.max_gap + 1:
-                        chain[1:] = [start + length - 1, at, chain[3] + fresh]
-                        continue
-                    close(template)
-                open_chains[template] = [start, start + length - 1, places[0], length]
-        for template in list(open_chains):
-            close(template)
-        return spans
+                    fresh = min(length, end - last)
+                    if 0 < fresh <= at - place and start - last <= self.max_gap + 1 and covered + fresh > best[1]:
+                        best = (first, covered + fresh)
+                if best[1] >= self.min_coverage * self.sizes[template]:
+                    spans.append((best[1] / self.sizes[template], best[0], end, template))
+                chains[:] = [x for x in chains if start - x[1] <= self.max_gap + 1]
+                chains.append((best[0], end, at, best[1]))
+        kept: list[tuple[str, int, int, float]] = []
+        for coverage, first, last, template in sorted(spans, key=lambda x: (-x[0], x[1] - x[2], x[1], x[3])):
+            if all(last < other[1] or first > other[2] for other in kept):
+                kept.append((self.labels[template], first, last, coverage))
+        return kept
 
     def match(self, block: Block) -> tuple[np.ndarray, list[list], list[list]]:
         """Word counts, phrase places and covered spans of each text of a block."""

@@ -1,7 +1,8 @@
 """Token ids of a corpus as compact binary blocks with access to single documents.
 
-A zstandard dictionary is trained on the serialized id arrays of short documents
-and shared by all.  Every document is then one compressed frame of its own.
+The documents are encoded once, and only their ids are put in order.  A zstandard
+dictionary is trained on the serialized id arrays of short documents, kept beside the
+blocks and shared by all of them.  Every document is then one compressed frame of its own.
 Frames lie one after the other in blocks, in ascending document order; a block
 keeps the dictionary's hash and, for every document, its id, its offset and its
 number of ids, so one document is read by decompressing its frame alone.  The
@@ -9,7 +10,7 @@ blocks are rows of a Parquet table: Spark commits the files of finished tasks on
 and a filter on ids skips the blocks that cannot hold them.
 
 Results: a null or empty text is the end id alone.  Documents without an id come
-first; documents with the same id follow each other by their text.  Columns
+first; documents with the same id follow each other by their tokens.  Columns
 other than the two named are not read.
 """
 
@@ -21,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,8 @@ from larder.workspace import new_work_dir
 
 #: Target size of a block before compression.
 FRAME_BYTES = 4 << 20
+#: Kept once for all blocks: the dictionary and the byte layout of an id.
+SETTINGS = "dictionary binary, id_type string"
 
 
 class LibraryEncoder:
@@ -72,31 +76,44 @@ def encoder(tokenizer_file: str) -> LibraryEncoder:
 
 
 class TokenFiles(NamedTuple):
-    """A written corpus: the folder of its blocks and the shared dictionary."""
+    """A written corpus: its folder, the shared dictionary and the type of its ids."""
 
     path: str
     dictionary: bytes
     id_type: str
 
 
-def train_dictionary(
-    docs: DataFrame, tokenizer_file: str, end_id: int, text_col: str, samples: int, longest: int, size: int
-) -> bytes:
-    """Train the shared dictionary on at most ``samples`` documents of at most ``longest`` characters.
+def train_dictionary(encoded: DataFrame, samples: int, longest: int, size: int) -> bytes:
+    """Train the shared dictionary on at most ``samples`` documents whose ids take at most ``longest`` bytes.
 
-    Short documents gain most from it.  They are chosen by the hash of their
-    text; the dictionary changes sizes only, never what is read back.  With too
-    few of them there is no dictionary (empty bytes).
+    Short documents gain most from it.  They are chosen by the hash of their ids; the
+    dictionary changes sizes only, never what is read back.  With too few of them there
+    is no dictionary (empty bytes).
     """
-    short = docs.where(F.length(text_col).between(1, longest)).select(text_col)
-    texts = short.orderBy(F.xxhash64(text_col)).limit(samples).toArrow().column(0).combine_chunks()
-    arrays = []
-    for block in text_blocks(texts):
-        ids, bounds = encoder(tokenizer_file).encode(block, end_id)
-        arrays += [ids[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+    short = encoded.where(F.octet_length("ids") <= longest).select("ids")
+    arrays = [row.ids for row in short.orderBy(F.xxhash64("ids")).limit(samples).collect()]
     if sum(map(len, arrays)) < 10 * size:
         return b""
-    return zstandard.train_dictionary(size, arrays).as_bytes()
+    return zstandard.train_dictionary(size, [bytes(ids) for ids in arrays]).as_bytes()
+
+
+def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
+    """Encode every document once: ``id`` and its serialized ``ids``, written to a work folder."""
+    spark = docs.sparkSession
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("ids", T.BinaryType())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(1)):
+                ids, bounds = encoder(tokenizer_file).encode(block, end_id)
+                arrays = [ids[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[block.rows], pa.array(arrays, pa.binary())], names=schema.names
+                )
+
+    folder = new_work_dir(spark, "token-ids")
+    docs.select(id_col, text_col).mapInArrow(encode, schema).write.parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def write_token_files(
@@ -107,17 +124,18 @@ def write_token_files(
     id_col: str = "doc_id",
     text_col: str = "text",
     samples: int = 2000,
-    longest: int = 4000,
+    longest: int = 2000,
     dictionary_bytes: int = 64 << 10,
     level: int = 3,
 ) -> TokenFiles:
-    """Encode all documents in ascending order of their ids and write them as blocks.
+    """Encode all documents and write them in ascending order of their ids, with all that reading them needs.
 
     ``tokenizer_file`` must lie at the same path on the driver and every worker, and
     split text by the byte-level pattern.
     """
     path = path or new_work_dir(docs.sparkSession, "token-files")
-    dictionary = train_dictionary(docs, tokenizer_file, end_id, text_col, samples, longest, dictionary_bytes)
+    encoded = encoded_documents(docs, tokenizer_file, end_id, id_col, text_col)
+    dictionary, id_type = train_dictionary(encoded, samples, longest, dictionary_bytes), encoder(tokenizer_file).id_type
     digest = hashlib.sha256(dictionary).hexdigest()
     id_field = T.StructField("id", docs.schema[id_col].dataType)
     schema = T.StructType(
@@ -139,30 +157,39 @@ def write_token_files(
         shared = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
         compressor = zstandard.ZstdCompressor(level=level, write_content_size=True, **shared)
         for batch in batches:
-            for block in text_blocks(batch.column(1), FRAME_BYTES):
-                ids, bounds = encoder(tokenizer_file).encode(block, end_id)
-                frames = [
-                    compressor.compress(ids[a:b].tobytes())
-                    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
-                ]
+            sizes = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // FRAME_BYTES)) + 1
+            for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)], strict=True):
+                names, arrays = (batch.column(i)[first:last] for i in range(2))
+                if not len(names):
+                    continue
+                frames = [compressor.compress(ids.as_buffer()) for ids in arrays]
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in frames])])
-                names = batch.column(0)[block.rows]
+                counts = sizes[first:last] // id_type.itemsize
                 row = [part, written, digest, names[0].as_py(), names[-1].as_py()]
-                lists = [names, pa.array(np.diff(bounds)), pa.array(offsets)]
+                lists = [names, pa.array(counts), pa.array(offsets)]
                 columns = [pa.array([x]) for x in row[:3]] + [pa.array([x], names.type) for x in row[3:]]
                 columns[0] = columns[0].cast(pa.int32())
                 columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array([b"".join(frames)], pa.binary())], names=schema.names)
-                written += int(bounds[-1])
+                written += int(counts.sum())
+
+    spark = docs.sparkSession
+    ordered = encoded.repartitionByRange("id").sortWithinPartitions("id", "ids")
+    ordered.mapInArrow(pack, schema).write.parquet(f"{path}/blocks")
+    spark.createDataFrame([(dictionary, id_type.str)], SETTINGS).coalesce(1).write.parquet(f"{path}/settings")
+    return TokenFiles(path, dictionary, id_type.str)
+
 
-    ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
-    ordered.mapInArrow(pack, schema).write.parquet(path)
-    return TokenFiles(path, dictionary, encoder(tokenizer_file).id_type.str)
+def open_token_files(spark: SparkSession, path: str) -> TokenFiles:
+    """A corpus that was written earlier, from its folder alone."""
+    settings = spark.read.parquet(f"{path}/settings").first()
+    return TokenFiles(path, bytes(settings.dictionary), settings.id_type)
 
 
 def read_blocks(spark: SparkSession, files: TokenFiles) -> DataFrame:
     """The blocks with ``start``: how many ids of the corpus lie before each."""
-    blocks = spark.read.parquet(files.path)
+    blocks = spark.read.parquet(f"{files.path}/blocks")
     # One total per written file; their running sum is the start of each.
     totals = blocks.groupBy("part").agg(
         F.max(F.col("part_start") + F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("size")
@@ -218,5 +245,5 @@ def read_document(spark: SparkSession, files: TokenFiles, doc_id) -> DataFrame:
     """The token ids of one document; only the blocks that may hold it are read, and only its frame decompressed."""
     near = (F.col("first_id") <= F.lit(doc_id)) & (F.col("last_id") >= F.lit(doc_id))
     field = T.StructField("tokens", T.ArrayType(T.LongType()))
-    blocks = spark.read.parquet(files.path).where(near).withColumn("start", F.col("part_start"))
+    blocks = spark.read.parquet(f"{files.path}/blocks").where(near).withColumn("start", F.col("part_start"))
     return decode_frames(blocks, files, lambda ids: (ids.tolist(),), [field], doc_id).select("id", "tokens")

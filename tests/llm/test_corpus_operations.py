@@ -93,6 +93,23 @@ def test_token_files_read_back_as_written(spark, docs):
     assert token_files.read_document(spark, files, 4).first().tokens[-1] == 2
 
 
+def test_token_files_are_read_from_their_folder_alone(spark, tmp_path):
+    """Texts made up for the test: enough short ones to train a dictionary."""
+    from tokenizers import Tokenizer
+
+    draw = random.Random(9)
+    words = ["river", "stone", "Été", "12", "market", "of", "the", "quiet", "字"]
+    texts = [" ".join(draw.choice(words) for _ in range(draw.randrange(200))) for _ in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    written = token_files.write_token_files(docs, path("byte_bpe_50k.json"), 2, f"{tmp_path}/files", dictionary_bytes=4096)
+    opened = token_files.open_token_files(spark, f"{tmp_path}/files")
+    assert opened == written and opened.dictionary
+    library = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    for i in (0, 399, 799):
+        (row,) = token_files.read_document(spark, opened, i).collect()
+        assert row.tokens == [*library.encode(texts[i], add_special_tokens=False).ids, 2]
+
+
 def test_licence_phrases_and_templates(docs):
     rows = by_id(licenses.scan_licenses(docs))
     assert [tuple(x) for x in rows[0].phrases] == [("mit", 5)]
@@ -101,6 +118,37 @@ def test_licence_phrases_and_templates(docs):
     assert all(not row.phrases and not row.spans for i, row in rows.items() if i not in (0, 11))
 
 
+def test_licences_with_strayed_words_and_close_relatives(spark):
+    """Licence notices as they are, and one with words that strayed in."""
+    wording = dict(licenses.TEMPLATES)
+    cut = wording["mit"].index("subject to the following")
+    strayed = wording["mit"][:cut] + "(the above copyright notice applies) " + wording["mit"][cut:]
+    texts = {f"// {text}\n code": [label] for label, text in wording.items()}
+    texts |= {strayed: ["mit"], f"{wording['isc']} x y z {strayed} {strayed}": ["isc", "mit", "mit"], wording["mit"][: cut // 2]: []}
+    older = wording["gpl"].replace("version 3", "version 2").replace("program", "file")
+    texts[older] = ["gpl"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = by_id(licenses.scan_licenses(docs))
+    assert {text: [x.label for x in rows[i].spans] for i, text in enumerate(texts)} == texts
+
+
+def test_licence_phrases_equal_brute_force(spark):
+    """Texts made up for the test, from words of the phrases."""
+    draw = random.Random(12)
+    words = ["MIT", "mit", "License", "license", "Apache", "general", "public", "é", "7"]
+    texts = ["".join(draw.choice(words) + draw.choice([" ", "\n", "-", ", "]) for _ in range(draw.randrange(40))) for _ in range(200)]
+    rows = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    for i, text in enumerate(texts):
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [
+            (label, at)
+            for phrase, label in licenses.PHRASES.items()
+            for at in range(len(found))
+            if found[at : at + len(phrase.split())] == phrase.split()
+        ]
+        assert rows[i].n_words == len(found) and sorted(tuple(x) for x in rows[i].phrases) == sorted(places)
+
+
 def test_creative_commons_notices_in_their_usual_wordings(spark):
     """Lines made up for the test, in wordings that web pages use."""
     lines = {
