@@ -2,35 +2,42 @@
 
 Vectors are scaled to the longest one and get one more component that makes all
 of them equally long; the nearest by distance is then the one with the largest
-inner product.  Each hash table cuts a few random projections into cells.  A query
-visits the cells of a table in the order of their estimated chance to hold near
-vectors (least squared distance from the query's own place), until the cells
-hold ``visit`` of the vectors.  What it finds in all tables is ranked by the exact
+inner product.  Each hash table cuts a few projections, random but at right angles, into
+cells.  A query visits the cells of a table in the order of their estimated chance to hold
+near vectors (least squared distance from the query to the middle of the cell), until the
+cells hold ``visit`` of the vectors.  What it finds in all tables is ranked by the exact
 inner product in double precision.
 
-Queries meet the rows in blocks, so no task holds more than one block of each and
-equal vectors cannot crowd one task.  Every exact score adds its products in the same
+Queries meet the rows in blocks, which are hashed once for all queries that come with them,
+so no task holds more than one block of each and equal vectors cannot crowd one task.  Every exact score adds its products in the same
 order, so equal vectors tie.  Ties go to the smaller id.
 
-Results: vectors that are null, empty or zero, that hold a null or a number that is
-not finite, or whose length is not the most frequent one take no part.  Rows with the
+Results: vectors without an id, those that are null, empty or zero, that hold a null or a
+number that is not finite, or whose length is not the most frequent one take no part.  Rows with the
 same id count as one; the best score of any of them holds.  A query never finds its
 own id.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 8192
-QUERY_ROWS = 2048
+from larder.llm.integer_vectors import finite
+
+BLOCK_ROWS = 32768
+QUERY_ROWS = 32768
+#: Rows that a query visits in each table of a small block, for every neighbour asked for.
+LEAST_VISITED = 15
+#: Queries of a block that are scored at once.
+SCORED_QUERIES = 256
 
 
 def usable(vector: Column) -> Column:
     """Whether a vector has only finite components and not only zeros."""
-    finite = F.forall(vector, lambda x: F.coalesce((x == x) & (F.abs(x) < float("inf")) & ~F.isnan(x), F.lit(False)))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
 def vectors_of(table: pa.Table, column: str, size: int) -> np.ndarray:
@@ -38,35 +45,46 @@ def vectors_of(table: pa.Table, column: str, size: int) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def probe(
-    rows: np.ndarray, queries: np.ndarray, longest: float, tables: int, projections: int, width: float, visit: float
-) -> np.ndarray:
-    """Inner products of each query with the rows it finds, minus infinity for the others."""
+class HashTable(NamedTuple):
+    """Rows dealt into cells by a few projections: the cells' places and sizes, and each row's cell."""
+
+    lines: np.ndarray
+    shift: np.ndarray
+    cells: np.ndarray
+    sizes: np.ndarray
+    member: np.ndarray
+
+
+def hash_tables(rows: np.ndarray, longest: float, tables: int, projections: int, width: float) -> list[HashTable]:
+    """Hash all rows once per table; ``width`` counts in the spread of a projected vector."""
     scaled = rows / longest
-    rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
-    directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-    scores = np.full((len(queries), len(rows)), -np.inf)
-    random = np.random.default_rng(7)
+    full = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
+    size, random, made = full.shape[1], np.random.default_rng(7), []
     for _ in range(tables):
-        lines = random.normal(size=(rows.shape[1] + 1, projections))
-        shift = random.uniform(0, width, projections)
-        cells, member = np.unique(
-            np.floor((scaled @ lines[:-1] + rest[:, None] * lines[-1] + shift) / width), axis=0, return_inverse=True
-        )
+        lines = np.linalg.qr(random.normal(size=(size, min(projections, size))))[0] * np.sqrt(size) / width
+        shift = random.uniform(0, 1, lines.shape[1])
+        cells, member = np.unique(np.floor(full @ lines + shift), axis=0, return_inverse=True)
         member = member.ravel()
-        offset = cells[None] - ((directions @ lines[:-1] + shift) / width)[:, None]
-        distance = (np.maximum(np.maximum(offset, -offset - 1), 0) ** 2).sum(axis=2)
+        made.append(HashTable(lines[:-1], shift, cells, np.bincount(member), member))
+    return made
+
+
+def probe(rows: np.ndarray, queries: np.ndarray, made: list[HashTable], enough: float) -> np.ndarray:
+    """Inner products of each query with the rows it finds, minus infinity for the others.
+
+    In each table, cells are visited until they held ``enough`` rows.
+    """
+    directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    found = np.zeros((len(queries), len(rows)), dtype=bool)
+    for table in made:
+        middles, places = table.cells + 0.5, directions @ table.lines + table.shift
+        distance = (middles**2).sum(axis=1) - 2 * places @ middles.T
         order = np.argsort(distance, axis=1, kind="stable")
-        sizes = np.bincount(member, minlength=len(cells))
-        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        before = np.cumsum(table.sizes[order], axis=1) - table.sizes[order]
         visits = np.zeros(distance.shape, dtype=bool)
-        np.put_along_axis(visits, order, before < visit * len(rows), axis=1)
-        inside = np.split(np.argsort(member, kind="stable"), np.cumsum(sizes)[:-1])
-        for cell, found in enumerate(inside):
-            who = np.flatnonzero(visits[:, cell])
-            if len(who):
-                scores[np.ix_(who, found)] = queries[who] @ rows[found].T
-    return scores
+        np.put_along_axis(visits, order, before < enough, axis=1)
+        found |= visits.take(table.member, axis=1)
+    return np.where(found, queries @ rows.T, -np.inf)
 
 
 def nearest_neighbours(
@@ -75,20 +93,27 @@ def nearest_neighbours(
     k: int = 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    tables: int = 12,
-    projections: int = 3,
-    width: float = 1.0,
-    visit: float = 0.12,
+    tables: int = 8,
+    projections: int = 12,
+    width: float = 3.0,
+    visit: float = 0.13,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``."""
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(usable(F.col(vector_col)))
-    asked = queries.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(usable(F.col(vector_col)))
+    rows, asked = (
+        frame.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(
+            F.col("id").isNotNull() & usable(F.col("vector"))
+        )
+        for frame in (vectors, queries)
+    )
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
     common = lengths.orderBy(F.desc("n"), "size").first()
     size, n, longest = common or (0, 0, 1.0)
     rows, asked = (x.where(F.size("vector") == size) for x in (rows, asked))
-    blocks, chunks = -(-n // BLOCK_ROWS) or 1, -(-asked.count() // QUERY_ROWS) or 1
+    n_asked, tasks = asked.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = -(-n // BLOCK_ROWS) or 1
+    # Few blocks are searched by several tasks each, with a part of the queries.
+    chunks = max(-(-n_asked // QUERY_ROWS), min(-(-tasks // blocks), n_asked // SCORED_QUERIES), 1)
 
     def dealt(frame: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         frame = frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)))
@@ -99,23 +124,25 @@ def nearest_neighbours(
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if len(ids) and len(names):
             points, places = vectors_of(left, "vector", size), vectors_of(right, "vector", size)
-            scores = probe(places, points, longest, tables, projections, width, visit)
-            scores[ids[:, None] == names[None]] = -np.inf
+            made = hash_tables(places, longest, tables, projections, width)
             # The best row of each id counts, so repeated ids take one place among the k.
             by_id = np.argsort(names, kind="stable")
             firsts = np.unique(names[by_id], return_index=True)[1]
+            most, largest = min(k, len(firsts)), np.linalg.norm(places, axis=1).max()
+        for first in range(0, len(ids) if len(names) else 0, SCORED_QUERIES):
+            own = slice(first, first + SCORED_QUERIES)
+            scores = probe(places, points[own], made, max(visit * len(names), LEAST_VISITED * k))
+            scores[ids[own, None] == names[None]] = -np.inf
             best = np.maximum.reduceat(scores[:, by_id], firsts, axis=1)
-            most = min(k, len(firsts))
             least = np.partition(best, len(firsts) - most, axis=1)[:, len(firsts) - most]
             # Matrix products add in any order; rows within their rounding error of the last place stay.
-            lengths = np.linalg.norm(points, axis=1) * np.linalg.norm(places, axis=1).max()
-            least -= 2 * size * np.finfo(float).eps * lengths
-            for i in range(len(ids)):
+            least -= 2 * size * np.finfo(float).eps * np.linalg.norm(points[own], axis=1) * largest
+            for i, (name, point) in enumerate(zip(ids[own], points[own], strict=True)):
                 near = np.flatnonzero((scores[i] >= least[i]) & (scores[i] > -np.inf))
-                exact = np.cumsum(places[near] * points[i], axis=1)[:, -1]
+                exact = np.cumsum(places[near] * point, axis=1)[:, -1]
                 order = np.lexsort((names[near], -exact))
                 order = order[np.sort(np.unique(names[near][order], return_index=True)[1])[:most]]
-                found.append((np.full(len(order), ids[i]), names[near][order], exact[order]))
+                found.append((np.full(len(order), name), names[near][order], exact[order]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], []]
         kinds = (pa.int64(), pa.int64(), pa.float64())
         names = ("query_id", "vec_id", "score")

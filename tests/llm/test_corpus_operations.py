@@ -362,7 +362,7 @@ def test_languages_and_mixtures(spark):
 def test_neighbours_find_nearly_all_of_the_nearest(spark):
     points = np.random.default_rng(5).normal(size=(600, 16)).astype(np.float32)
     rows = [(i, x.tolist()) for i, x in enumerate(points)]
-    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0, 2.0]), (904, [None] * 16)]
+    odd = [(None, [9.0] * 16), (2**60 + 1, [-9.0] * 16), (900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0, 2.0]), (904, [None] * 16)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=10).collect()
     hits = 0
