@@ -43,3 +43,56 @@ def test_language_stage_keeps_what_the_learned_languages_explain(spark, labelled
 
 def test_language_stage_keeps_all_texts_with_letters_if_none_is_labelled(spark):
     assert kept(spark, [("some words", None), ("x", None), ("12 !", None), (None, None)]) == {0, 1}
+
+
+def frame(spark, rows):
+    """Documents made up for the test, with a column that the stages have no use for."""
+    docs = [(i, text, lang, source, len(text or ""), "kept") for i, (text, lang, source) in enumerate(rows)]
+    return spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long, quality string")
+
+
+def test_quality_stage_drops_poor_texts_and_cleans_the_others(spark):
+    prose = texts_in("aa", 3, 80, 5)
+    rows = [prose[0], f"{prose[1]}\nhome | about | news | contact", "too short", None, "", "same words here " * 40]
+    docs = frame(spark, [(text, "aa", "web") for text in rows])
+    found = {r.doc_id: r for r in corpus_pipeline.of_good_quality(spark, docs, "").collect()}
+    assert {i: r.text for i, r in found.items()} == {0: prose[0], 1: prose[1]}
+    assert found[1].n_chars == len(prose[1]) and found[1].quality == "kept"
+
+
+def test_near_duplicate_stage_keeps_the_first_of_each_group(spark):
+    one, other = texts_in("aa", 2, 120, 6)
+    near = one.rsplit(" ", 2)[0] + " changed ending"
+    docs = frame(spark, [(text, "aa", None) for text in (other, one, near, one, None, "", other + " more", None)])
+    repeated = docs.union(docs.where("doc_id IN (0, 4)"))
+    found = corpus_pipeline.without_near_duplicates(spark, repeated, "")
+    assert found.columns == docs.columns
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 4, 5, 7]
+
+
+def test_mix_stage_repeats_and_thins_sources(spark):
+    texts = texts_in("aa", 300, 20, 7)
+    docs = frame(spark, [(text, "aa", "large" if i % 3 else "small") for i, text in enumerate(texts)])
+    taken = {r.source: r["count"] for r in corpus_pipeline.mixed_to_weights(spark, docs, "").groupBy("source").count().collect()}
+    # Weights 3 and 1 would give the large source 337 of 450 texts and the small one 113.
+    assert abs(taken["large"] - 337.5) < 40 and abs(taken["small"] - 112.5) < 25
+
+
+def test_the_whole_pipeline_encodes_what_its_stages_keep(spark, labelled, tmp_path):
+    import os
+
+    import tiktoken
+
+    from larder.llm import bpe
+
+    rows = [(text, lang, "web") for text, lang in labelled]
+    junk = [("short", "aa", "web"), (None, None, None), (labelled[0][0], "aa", "web"), (texts_in("dd", 1, 90, 3)[0], None, "web")]
+    docs = frame(spark, rows + junk)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # One source with a share of 150% takes every text once or twice.
+    assert {r.doc_id for r in found} == set(range(len(labelled))) and len(found) > 1.3 * len(labelled)
+    ranks = bpe.codec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).ranks
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    assert all(r.ids == library.encode_ordinary(labelled[r.doc_id][0]) for r in found)
