@@ -1,9 +1,10 @@
 """Learn the nutrition grade from a product's categories, brands, countries and name words.
 
 Tokens are hashed into a sparse vector and a multinomial naive Bayes model is
-trained on current products graded a to e; training is one distributed
-aggregation pass.  The model then predicts a grade for current products whose
-grade is missing, empty or 'unknown'.
+trained on the products whose grade a laboratory verified, since the grades of the feed
+often disagree with what a product is; training is one distributed aggregation pass.  The
+model then predicts a grade for current products whose grade is missing, empty or
+'unknown'.
 """
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import brand_keys, country_set, kept_pieces
 from larder.plans.models import snapshot
 from larder.schema import LETTER_GRADES
+from larder.sources.tables import read_table
 from larder.workspace import new_work_dir
 
 HASH_FEATURES = 1 << 18
@@ -60,13 +62,21 @@ def predict_grades(model: NaiveBayesModel, products: DataFrame) -> DataFrame:
     )
 
 
+def verified_products(products: DataFrame, verified: DataFrame) -> DataFrame:
+    """Products with their latest verified grade as ``nutriscore_grade``; those never verified are left out."""
+    latest = F.max(F.struct("verified_at", "verification_id", "grade")).alias("latest")
+    grades = verified.groupBy("product_id").agg(latest).select("product_id", F.col("latest.grade").alias("nutriscore_grade"))
+    return products.drop("nutriscore_grade").join(grades, "product_id")
+
+
 def nutriscore_predictor_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted nutrition grade for every current product whose grade is missing, empty or unknown."""
-    current = snapshot(spark, data_dir).select(
+    folder = new_work_dir(spark, "graded-products")
+    snapshot(spark, data_dir).select(
         "product_id", "product_name", "brands", "categories", "countries_sold", "nutriscore_grade"
-    )
-    graded = current.where(F.col("nutriscore_grade").isin(list(LETTER_GRADES)))
-    model = train_grade_model(graded)
+    ).write.parquet(folder)
+    current = spark.read.parquet(folder)
+    model = train_grade_model(verified_products(current, read_table(spark, data_dir, "verified_grades")))
     model.write().save(new_work_dir(spark, "grade-model"))
     missing = current.where(
         F.col("nutriscore_grade").isNull() | F.col("nutriscore_grade").isin("", "unknown")

@@ -63,8 +63,8 @@ def test_two_records_land_with_a_stamp(spark):
 
 
 def test_same_page_twice_gives_six_rows_in_one_day(spark):
-    three = body(product("1", "Coca Cola", "Coca Cola"), product("2", "Pepsi", "Pepsi"), product("3", "Orangina", "Orangina"))
-    pages = pages_df(spark, [(1, 1, three), (1, 2, three)])
+    shelf = body(product("701", "Rye crackers"), product("702", "Lentil soup"), product("703", "Pear cider"))
+    pages = pages_df(spark, [(1, 1, shelf), (1, 2, shelf)])
     root = fresh_dir() + "/lake"
     run_at = dt.datetime(2026, 3, 5, 10, 20, 30, tzinfo=UTC)
     report = ingest_run_to_lake(spark, pages, runs_df(spark, [(1, 2)]), 1, run_at, root)

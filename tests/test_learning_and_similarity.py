@@ -13,9 +13,12 @@ from larder.plans.prediction import (
     nutriscore_predictor_query,
     predict_grades,
     train_grade_model,
+    verified_products,
 )
+from larder.plans.models import snapshot
 from larder.plans.text import near_duplicate_names_query
 from larder.schema import LETTER_GRADES
+from larder.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -105,6 +108,16 @@ def test_grade_predictor_beats_the_majority_grade_on_held_out_products(spark):
     assert scored.where(F.col("confidence").isNull() | (F.col("confidence") > 1)).count() == 0
 
 
+def test_grades_learned_from_the_laboratory_hold_for_other_products(spark):
+    current = snapshot(spark, data_dir("sf0.1"))
+    products = verified_products(current, read_table(spark, data_dir("sf0.1"), "verified_grades"))
+    held_out = F.pmod(F.xxhash64("product_id"), F.lit(5)) == 0
+    scored = predict_grades(train_grade_model(products.where(~held_out)), products.where(held_out)).cache()
+    accuracy = scored.select(F.avg((F.col("predicted_grade") == F.col("nutriscore_grade")).cast("double"))).first()[0]
+    majority = scored.groupBy("nutriscore_grade").count().agg(F.max("count")).first()[0] / scored.count()
+    assert accuracy > majority + 0.1
+
+
 def brute_force_grades(train_rows, test_rows, smoothing=1.0):
     """Multinomial naive Bayes over the same tokens, counted by hand."""
     classes = sorted({g for _, g in train_rows})
