@@ -198,7 +198,8 @@ def read_blocks(spark: SparkSession, files: TokenFiles) -> DataFrame:
     for row in totals.orderBy("part").toLocalIterator():
         starts.append((row["part"], before))
         before += row["size"]
-    parts = spark.createDataFrame(starts, "part int, before long")
+    # One row per written file, which the driver has just held.
+    parts = F.broadcast(spark.createDataFrame(starts, "part int, before long"))
     return blocks.join(parts, "part").withColumn("start", F.col("before") + F.col("part_start")).drop("before")
 
 
