@@ -215,8 +215,13 @@ def first_delivery_per_page(classified: DataFrame) -> DataFrame:
 
 def run_row_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch run: pages received, records fetched, bad pages and whether the batch would be written."""
-    firsts = first_delivery_per_page(_pages(spark, data_dir).select("page_id", "run_id", "page", "body_state", "n_records"))
-    runs = read_table(spark, data_dir, "ingest_runs").select("run_id", "n_pages")
+    return run_row_counts(_pages(spark, data_dir), read_table(spark, data_dir, "ingest_runs"))
+
+
+def run_row_counts(classified: DataFrame, runs: DataFrame) -> DataFrame:
+    """The row counts of ``runs`` from their classified pages."""
+    firsts = first_delivery_per_page(classified.select("page_id", "run_id", "page", "body_state", "n_records"))
+    runs = runs.select("run_id", "n_pages")
     in_range = firsts.join(runs, "run_id").where((F.col("page") >= 1) & (F.col("page") <= F.col("n_pages")))
     per_run = in_range.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("pages_received"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.jobs.extract import extract_and_load, ingest_run_to_lake
 from larder.jobs.transform import ModelNames, run_models
-from larder.plans.feed import run_row_counts_query
+from larder.plans.feed import run_row_counts
 from larder.plans.models import (
     dim_products,
     dim_products_current,
@@ -18,19 +18,30 @@ from larder.plans.models import (
 from larder.schema import RAW_SCHEMA
 from larder.sinks.lake import lake_schema, read_lake
 from larder.sinks.tables import publish_table, publish_view
+from larder.sources.pages import classify_pages
 from larder.sources.tables import raw_products, read_table
 from larder.workspace import new_database_name, new_work_dir
 
 
 def first_writable_run(spark: SparkSession, data_dir: str) -> tuple[int, datetime]:
-    """The smallest run id whose pages would make a non-empty batch, and its start instant."""
-    writable = run_row_counts_query(spark, data_dir).where("writable").select("run_id")
-    runs = read_table(spark, data_dir, "ingest_runs").select("run_id", F.unix_micros("started_at").alias("us"))
-    row = writable.join(runs, "run_id").orderBy("run_id").select("run_id", "us").first()
-    if row is None:
-        raise LookupError("no fetch run has a complete, non-empty set of pages")
-    started = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=int(row.us))
-    return int(row.run_id), started
+    """The smallest run id whose pages would make a non-empty batch, and its start instant.
+
+    Runs are tried in the order of their ids, a few at first and then twice as many each
+    time, so that only the pages of those tried are read and parsed.
+    """
+    runs = read_table(spark, data_dir, "ingest_runs").where("n_pages > 0")
+    pages = read_table(spark, data_dir, "api_pages")
+    left, size = runs, 8
+    while (last := left.orderBy("run_id").limit(size).agg(F.max("run_id")).first()[0]) is not None:
+        tried = left.where(F.col("run_id") <= last)
+        first = left.agg(F.min("run_id")).first()[0]
+        own = pages.where(F.col("run_id").between(first, last))
+        writable = run_row_counts(classify_pages(own), tried).where("writable").select("run_id")
+        row = writable.join(runs, "run_id").select("run_id", F.unix_micros("started_at").alias("us")).orderBy("run_id").first()
+        if row:
+            return int(row.run_id), datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=int(row.us))
+        left, size = runs.where(F.col("run_id") > last), 2 * size
+    raise LookupError("no fetch run has a complete, non-empty set of pages")
 
 
 def extract_and_load_query(
