@@ -111,13 +111,18 @@ def sliced(slices: int, grams: np.ndarray, counts: np.ndarray, followed: np.ndar
     bounds = np.searchsorted(own[order], np.arange(slices + 1))
     filled = np.flatnonzero(np.diff(bounds))
     cut = lambda x: pa.array([x[order[bounds[i] : bounds[i + 1]]].tobytes() for i in filled], pa.binary())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(filled.astype(np.int32)), cut(grams), cut(counts), cut(followed)], names=SLICE.names
-    )
+    arrays = [pa.array(filled.astype(np.int32)), cut(grams), cut(smallest(counts)), cut(smallest(followed))]
+    return pa.RecordBatch.from_arrays(arrays, names=SLICE.names)
 
 
-def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+def joined(table: pa.Table, length: int) -> Iterator[np.ndarray]:
+    """The n-grams of a slice, their counts and what they follow; counts come in types of different widths."""
+    grams = table.column("grams").to_pylist()
+    yield np.frombuffer(b"".join(grams), np.uint64).reshape(-1, length)
+    sizes = [len(own) // (8 * length) for own in grams]
+    for name in ("counts", "followed"):
+        parts = zip(table.column(name).to_pylist(), sizes, strict=True)
+        yield np.concatenate([np.frombuffer(part, f"u{len(part) // size}") for part, size in parts])
 
 
 def save(folder: str, name: str, **arrays: np.ndarray) -> None:
@@ -190,8 +195,7 @@ def level_writer(folder: str, slices: int, length: int, longest: bool):
 
     def write(table: pa.Table) -> pa.Table:
         number = table.column("slice")[0].as_py()
-        grams = joined(table.column("grams"), "u8").reshape(-1, length)
-        totals = (joined(table.column(name), "i8") for name in ("counts", "followed"))
+        grams, *totals = joined(table, length)
         keys, example, counts, followed = summed(gram_hashes(grams), *totals)
         grams = grams[example]
         if length == 1:
