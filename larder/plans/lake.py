@@ -76,6 +76,6 @@ def lake_replay_loads_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_lake(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Compact every day of a lake folder; return the compacted lake."""
+    """Compact the fragmented days of a lake folder; return the whole lake."""
     compact_days(spark, lake_root)
     return read_lake(spark, lake_root)

@@ -17,6 +17,9 @@ from larder.functions.time import date_parts, iso_to_ts, utc_date
 from larder.schema import LAKE_PARTITION_COLUMNS, RAW_SCHEMA
 from larder.workspace import new_work_dir
 
+#: Days whose files are smaller than this on average are worth rewriting.
+SMALL_FILE_BYTES = 32 << 20
+
 
 def with_day_parts(df: DataFrame, day: Column) -> DataFrame:
     """Add the zero-padded ``year``, ``month`` and ``day`` text of a date column."""
@@ -71,14 +74,29 @@ def read_day_range(spark: SparkSession, root: str, first: date, last: date) -> D
     return lake.where(partition_date.between(F.lit(first), F.lit(last)))
 
 
-def compact_days(spark: SparkSession, root: str) -> str:
-    """Rewrite every day of the lake into fewer, larger files, in its own folder.
+def fragmented_days(spark: SparkSession, root: str, small_bytes: int) -> DataFrame:
+    """The days that lie in several files of less than ``small_bytes`` on average."""
+    parts = list(LAKE_PARTITION_COLUMNS)
+    file = F.struct("_metadata.file_path", "_metadata.file_size").alias("file")
+    files = read_lake(spark, root).select(*parts, file).distinct().groupBy(*parts)
+    found = files.agg(F.count("*").alias("n"), F.avg("file.file_size").alias("size"))
+    return found.where((F.col("n") > 1) & (F.col("size") < small_bytes)).select(*parts)
+
+
+def compact_days(spark: SparkSession, root: str, small_bytes: int = SMALL_FILE_BYTES) -> str | None:
+    """Rewrite the days that lie in many small files into fewer, larger ones, in their own folders.
 
-    The days are first copied to a work folder, so no row is lost if the job ends while
+    These days are first copied to a work folder, so no row is lost if the job ends while
     it replaces them.  Each day's folder is replaced as a whole, by complete files.
-    Returns the copy's folder, which may be deleted afterwards.
+    Other days are not touched.  Returns the copy's folder, which may be deleted
+    afterwards, or None if no day needed it.
     """
+    schema = [field for field in lake_schema() if field.name in LAKE_PARTITION_COLUMNS]
+    # One row per day at most, so the calendar bounds what is held and sent here.
+    days = spark.createDataFrame(fragmented_days(spark, root, small_bytes).collect(), T.StructType(schema))
+    if days.isEmpty():
+        return None
     copy = new_work_dir(spark, "lake-copy")
-    write_days(read_lake(spark, root), copy)
+    write_days(read_lake(spark, root).join(F.broadcast(days), list(LAKE_PARTITION_COLUMNS), "left_semi"), copy)
     write_days(read_lake(spark, copy), root)
     return copy

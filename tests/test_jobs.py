@@ -214,6 +214,13 @@ def test_compacted_days_keep_their_place(spark):
     compacted = compact_lake(spark, root)
     assert len(compacted.inputFiles()) == 2 < before
     assert sorted(compacted.collect()) == sorted(lake.collect())
+    # A compact lake stays as it is, and only days that have become fragmented are written again.
+    files = set(read_lake(spark, root).inputFiles())
+    assert set(compact_lake(spark, root).inputFiles()) == files
+    lake.where("day = '06'").repartition(3).write.mode("append").partitionBy("year", "month", "day").parquet(root)
+    again = compact_lake(spark, root)
+    assert len(again.inputFiles()) == 2 and len(files & set(again.inputFiles())) == 1
+    write_days(lake.where("day = '06'"), root)
     write_days(lake.where("day = '05'").limit(1), root)
     assert read_lake(spark, root).groupBy("day").count().orderBy("day").collect() == [("05", 1), ("06", 20)]
 
