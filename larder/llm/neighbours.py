@@ -2,20 +2,22 @@
 
 Vectors are scaled to the longest one and get one more component that makes all
 of them equally long; the nearest by distance is then the one with the largest
-inner product.  Each hash table cuts a few projections, random but at right angles, into
-cells.  A query visits the cells of a table in the order of their estimated chance to hold
-near vectors (least squared distance from the query to the middle of the cell), until the
-cells hold ``visit`` of the vectors.  What it finds in all tables is ranked by the exact
-inner product in double precision.
-
-Queries meet the rows in blocks, which are hashed once for all queries that come with them,
-so no task holds more than one block of each and equal vectors cannot crowd one task.  Every exact score adds its products in the same
-order, so equal vectors tie.  Ties go to the smaller id.
+inner product.  Each hash table cuts a few projections, random but at right
+angles, into cells.  A query visits the cells of a table in the order of their estimated
+chance to hold near vectors (least squared distance from the query to the middle of the
+cell), until they hold the share ``visit`` of the vectors, and in small tables some
+multiple of ``k``.  What it finds in all tables is ranked by the exact inner product in
+double precision.
+
+Queries meet the rows in blocks, which are hashed once for all queries that come with
+them, so no task holds more than one block of each and equal vectors cannot crowd one
+task.  Every exact score adds its products in the same order, so equal vectors tie.
+Ties go to the smaller id.
 
 Results: vectors without an id, those that are null, empty or zero, that hold a null or a
-number that is not finite, or whose length is not the most frequent one take no part.  Rows with the
-same id count as one; the best score of any of them holds.  A query never finds its
-own id.
+number that is not finite, or whose length is not the most frequent one take no part.
+Rows with the same id count as one; the best score of any of them holds.  A query never
+finds its own id.
 """
 
 from typing import NamedTuple

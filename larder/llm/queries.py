@@ -1,8 +1,8 @@
 """Each corpus operation applied to a folder of tables, with one digest row per document.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source),
-``embeddings.parquet`` (vec_id, embedding, label) and ``benchmark.parquet`` (item_id, text).  Tokenizer files come from the folder that
-the environment variable TOKENIZER_DIR names.
+``embeddings.parquet`` (vec_id, embedding, label) and ``benchmark.parquet`` (item_id, text).
+Tokenizer files come from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 import os
