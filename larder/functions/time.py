@@ -12,11 +12,6 @@ MICROS_PER_SECOND = 1_000_000
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)$"
 
 
-def epoch_seconds_to_ts(col: Column) -> Column:
-    """Epoch seconds to a timestamp; NULL stays NULL, 0 and -1 are real instants."""
-    return F.timestamp_seconds(col)
-
-
 def iso_to_ts(col: Column, what: str = "ingested_at") -> Column:
     """Parse ISO-8601 text with an offset into an instant.
 

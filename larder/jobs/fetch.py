@@ -118,7 +118,8 @@ def fetch_land_load(
         for table in tables:
             own = landed.where(F.col("target_table") == table)
             append_rows(spark, own.select(*TABLE_SCHEMA.names), f"{namespace}.{table}", TABLE_SCHEMA)
-    report = judged.select("run_id", "target_table", "failure", "fetched").join(spark.read.parquet(f"{work}/written"), "run_id", "left")
+    written = spark.read.parquet(f"{work}/written")
+    report = judged.select("run_id", "target_table", "failure", "fetched").join(written, "run_id", "left")
     loaded = loaded_rows(spark, namespace, tables).groupBy("run_id").agg(F.count("*").alias("loaded"))
     return report.join(loaded, "run_id", "left").fillna(0, ["written", "loaded"])
 

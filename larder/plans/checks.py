@@ -127,25 +127,17 @@ def row_issues(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reasons", reasons)
 
 
-def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into clean rows and quarantined rows with their reasons."""
-    marked = row_issues(raw)
-    clean = marked.where(F.size("reasons") == 0).select(*RAW_COLUMNS)
-    quarantined = marked.where(F.size("reasons") > 0)
-    return clean, quarantined
+def write_quarantine(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean rows and the quarantined rows with their reasons as two tables; returns both, read back.
 
-
-def write_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean rows and, separately, the quarantined rows with their reasons.
-
-    Both come from one pass over the raw rows: each row is marked once and
-    written to exactly one of the two outputs.
+    Each row is marked and written once, to ``<root>/quarantined=false`` or
+    ``<root>/quarantined=true``.
     """
     marked = row_issues(raw).withColumn("quarantined", F.size("reasons") > 0)
-    marked.write.partitionBy("quarantined").parquet(f"{quarantine_path}/split")
-    split = raw.sparkSession.read.schema(marked.schema).parquet(f"{quarantine_path}/split")
-    split.where(~F.col("quarantined")).select(*RAW_COLUMNS).write.parquet(clean_path)
-    split.where(F.col("quarantined")).drop("quarantined").write.parquet(f"{quarantine_path}/rows")
+    marked.write.partitionBy("quarantined").parquet(root)
+    written = raw.sparkSession.read.schema(marked.schema).parquet(root)
+    clean = written.where(~F.col("quarantined")).select(*RAW_COLUMNS)
+    return clean, written.where("quarantined").select(*RAW_COLUMNS, "reasons")
 
 
 def quarantine_invalid_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +146,8 @@ def quarantine_invalid_rows_query(spark: SparkSession, data_dir: str) -> DataFra
     The clean rows and the quarantined rows are written as two tables in the
     job's work folder; the quarantine is read back.
     """
-    work = new_work_dir(spark, "quarantine")
-    write_quarantine(raw_products(spark, data_dir), f"{work}/clean", f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/quarantine/rows").select(*RAW_COLUMNS, "reasons")
+    _, quarantined = write_quarantine(raw_products(spark, data_dir), new_work_dir(spark, "quarantine"))
+    return quarantined
 
 
 def invalid_timestamp_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:

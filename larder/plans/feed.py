@@ -39,11 +39,6 @@ def json_envelope_unnest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest_records(pages, "page_id", "run_id", "page")
 
 
-def page_quarantine_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Received pages that cannot be parsed, with the reason."""
-    return quarantined_pages(_pages(spark, data_dir))
-
-
 def record_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Record objects, and (run_id, page_id, record_index, key, type) for each of their members."""
     elements = page_elements(_pages(spark, data_dir), "run_id", "page_id")

@@ -13,8 +13,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only raw product table, with its twelve columns in table order."""
     return read_table(spark, data_dir, "raw_products").select(*RAW_COLUMNS)
-
-
-def catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a declared source or an upstream model by its catalog name."""
-    return spark.table(name)

@@ -1,6 +1,10 @@
 """Data checks on small rows built here, against counts worked out by hand."""
 
 from larder.operators.quality import Rule, quality_report
+from larder.plans.checks import write_quarantine
+from larder.sources.tables import raw_products
+from tests.compare import assert_same_rows, spark_rows
+from tests.conftest import data_dir
 
 ROWS = [
     ("1", "Soda", "a"),
@@ -37,3 +41,13 @@ def test_report_counts_values_rows_and_values(spark):
     assert report[("m", "product_name", "not_null")] == (2, "warn")
     assert report[("m", "nutriscore_grade", "accepted_values")] == (4, "fail")  # 'A', ' b', '', 'x'
     assert report[("other", "product_name", "not_null")] == (0, "pass")
+
+
+def test_clean_and_quarantined_rows_are_the_whole_input(spark, tmp_path):
+    raw = raw_products(spark, data_dir("odd"))
+    clean, quarantined = write_quarantine(raw, f"{tmp_path}/split")
+    together = clean.unionByName(quarantined.drop("reasons"))
+    assert_same_rows(spark_rows(together), spark_rows(raw), "clean and quarantined rows")
+    assert quarantined.where("size(reasons) = 0").isEmpty() and clean.where("id IS NULL").isEmpty()
+    for rows in write_quarantine(raw.limit(0), f"{tmp_path}/none"):
+        assert rows.isEmpty()
