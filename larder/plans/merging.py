@@ -106,17 +106,18 @@ def better_graded_alternatives_query(spark: SparkSession, data_dir: str) -> Data
     return better_alternatives(spark.read.parquet(folder))
 
 
-def publish_checked_catalog(spark: SparkSession, raw: DataFrame, rules: list[Rule], table: str, quarantine: str) -> None:
-    """Publish the product dimension of repaired raw rows if it passes its error-level checks.
+def repaired_rows(raw: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Raw rows with the ``reasons`` for which they cannot enter the product dimension.
 
     A grade outside the accepted ones is trimmed and lower-cased if that makes it
-    accepted.  Rows without an id, and those whose grade stays unaccepted, are written
-    unchanged to the ``quarantine`` folder with their ``reasons``; an older row may then
-    stand in for a product.  If a check fails, the table stays as it was.
+    accepted.  Rows without an id, and those whose grade stays unaccepted, have reasons and
+    are unchanged.
     """
-    rules = [r for r in rules if r.model == DIM_MODEL]
     accepted = {
-        v for r in rules if (r.rule, r.column_name) == (ACCEPTED_VALUES, "nutriscore_grade") for v in r.accepted_values
+        v
+        for r in rules
+        if (r.model, r.rule, r.column_name) == (DIM_MODEL, ACCEPTED_VALUES, "nutriscore_grade")
+        for v in r.accepted_values
     }
     grade = F.col("nutriscore_grade")
     tidy = F.lower(strip_edges(grade))
@@ -127,16 +128,32 @@ def publish_checked_catalog(spark: SparkSession, raw: DataFrame, rules: list[Rul
             F.when(~repaired.isin(*accepted), F.lit("grade not accepted")),
         )
     )
-    judged = raw.select(*RAW_COLUMNS, reasons.alias("reasons"))
-    judged.where(F.size("reasons") > 0).write.parquet(quarantine)
-    clean = judged.where(F.size("reasons") == 0).withColumn("nutriscore_grade", repaired)
+    judged = raw.withColumn("reasons", reasons)
+    return judged.withColumn("nutriscore_grade", F.when(F.size("reasons") == 0, repaired).otherwise(grade))
+
+
+def publish_if_it_passes(spark: SparkSession, dimension: DataFrame, rules: list[Rule], table: str) -> None:
+    """Publish a product dimension, or leave the table as it was and raise if an error-level check fails."""
+    rules = [r for r in rules if r.model == DIM_MODEL]
 
     def check(rows: DataFrame) -> None:
         failed = quality_report(spark, {DIM_MODEL: rows}, rules).where("status = 'fail'").collect()
         if failed:
             raise ChecksFailed(f"{table} not published: {[(r.column_name, r.rule, r.failures) for r in failed]}")
 
-    publish_table(spark, dim_products_current(stg_products(clean)), table, check)
+    publish_table(spark, dimension, table, check)
+
+
+def publish_checked_catalog(spark: SparkSession, raw: DataFrame, rules: list[Rule], table: str, quarantine: str) -> None:
+    """Publish the product dimension of repaired raw rows if it passes its error-level checks.
+
+    Rows that cannot be repaired are written unchanged to the ``quarantine`` folder with
+    their ``reasons``; an older row may then stand in for a product.
+    """
+    judged = repaired_rows(raw.select(*RAW_COLUMNS), rules)
+    judged.where(F.size("reasons") > 0).write.parquet(quarantine)
+    clean = judged.where(F.size("reasons") == 0)
+    publish_if_it_passes(spark, dim_products_current(stg_products(clean)), rules, table)
 
 
 def publish_checked_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.quality import load_rules
 from larder.plans.lake import backfill_lake
-from larder.sources.tables import raw_products
+from larder.sinks.tables import ensure_namespace
+from larder.sources.tables import raw_products, read_table
 from larder.streaming.balance import stream_grade_balance
+from larder.streaming.catalog import stream_feed_to_catalog
 from larder.streaming.common import table_stream
 from larder.streaming.feed_load import stream_feed_outages, stream_feed_sessions
 from larder.streaming.jobs import (
@@ -17,7 +20,7 @@ from larder.streaming.jobs import (
 )
 from larder.streaming.periods import distinct_products, summarize_days
 from larder.streaming.refetch import stream_pages_to_refetch
-from larder.workspace import new_work_dir
+from larder.workspace import new_database_name, new_work_dir
 
 
 def stream_lake_to_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +34,18 @@ def stream_lake_to_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pages_to_raw_query(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "pages-stream")
     pages = table_stream(spark, data_dir, "api_pages")
-    return stream_pages_into_raw(spark, pages, f"{work}/records", f"{work}/quarantine", f"{work}/checkpoint")
+    records, _ = stream_pages_into_raw(spark, pages, f"{work}/rows", f"{work}/checkpoint")
+    return records
+
+
+def stream_feed_to_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension published in a new namespace from the streamed page bodies alone."""
+    work = new_work_dir(spark, "live-catalog")
+    marts = new_database_name("marts")
+    ensure_namespace(spark, marts, f"{work}/{marts}.db")
+    rules = load_rules(read_table(spark, data_dir, "quality_rules"))
+    pages = table_stream(spark, data_dir, "api_pages")
+    return stream_feed_to_catalog(spark, pages, rules, f"{marts}.dim_products", work, f"{work}/checkpoint")
 
 
 def stream_current_products_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,19 @@ def unnest_records(classified: DataFrame, *keep: str) -> DataFrame:
     return elements.select(*keep, F.col("record_index").cast("int").alias("record_index"), *typed_fields(F.col("record")))
 
 
+def records_and_rejects(classified: DataFrame, *keep: str) -> DataFrame:
+    """The rows of :func:`unnest_records`, and one for each page that cannot be used, with its ``reason`` and no record."""
+    unusable = ~F.col("body_state").isin(list(USABLE_STATES))
+    no_record = F.lit(None).cast(classified.schema["records"].dataType.elementType)
+    rows = classified.select(
+        *keep,
+        F.when(unusable, F.col("body_state")).alias("reason"),
+        F.posexplode(F.when(unusable, F.array(no_record)).otherwise(F.col("records"))).alias("place", "record"),
+    )
+    place = F.when(F.col("reason").isNull(), F.col("place")).cast("int")
+    return rows.select(*keep, place.alias("record_index"), *typed_fields(F.col("record")), "reason")
+
+
 def quarantined_pages(classified: DataFrame) -> DataFrame:
     """Pages whose body cannot be used, with the reason (their body state)."""
     return classified.where(~F.col("body_state").isin(list(USABLE_STATES))).select(

@@ -1,6 +1,7 @@
 """Stream sources, run helpers and a versioned table for stateful results."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,16 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table's commit log, or None before the first commit."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTable:
     """A table written as complete versions plus an append-only commit log.
 
@@ -61,11 +72,8 @@ class VersionedTable:
 
     def latest_path(self, spark: SparkSession, before: int | None = None) -> str | None:
         """The newest version's folder, or the newest of batches before a given one."""
-        try:
-            log = spark.read.parquet(self.log)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
+        log = read_log(spark, self.log)
+        if log is None:
             return None
         if before is not None:
             log = log.where(F.col("batch_id") < before)
@@ -77,3 +85,43 @@ class VersionedTable:
         if path is None:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)
+
+
+class BucketedTable:
+    """A table in hash buckets of its key; an update rewrites only the buckets that it touches.
+
+    An update writes its buckets to a new folder and then adds one row to the log, which
+    names the folder and its buckets; readers take the newest folder of each bucket.  So
+    they never see half an update, and nothing is deleted.  One writer at a time.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.root = root.rstrip("/")
+        self.log = f"{self.root}/_log"
+        self.schema = schema
+        self.bucket = F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
+
+    def read(self, spark: SparkSession, among: list[int] | None = None) -> DataFrame:
+        """The rows of all buckets, or of some."""
+        log = read_log(spark, self.log)
+        if log is None:
+            return spark.createDataFrame([], self.schema)
+        newest = log.select("version", "path", F.explode("buckets").alias("bucket"))
+        newest = newest.groupBy("bucket").agg(F.max_by("path", "version").alias("path")).collect()
+        folders = [f"{r.path}/bucket={r.bucket}" for r in newest if among is None or r.bucket in among]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+
+    def update(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets of the new rows with ``merge`` of their earlier and new rows together."""
+        spark = rows.sparkSession
+        touched = [r.bucket for r in rows.select(self.bucket).distinct().collect()]
+        if not touched:
+            return
+        log = read_log(spark, self.log)
+        version = 0 if log is None else log.agg(F.max("version")).first()[0] + 1
+        merged = merge(self.read(spark, touched).unionByName(rows)).select("*", self.bucket)
+        path = f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+        # Evens out the files: small buckets share a task, a large one is split.
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        entry = spark.createDataFrame([(version, path, touched)], "version long, path string, buckets array<int>")
+        entry.write.mode("append").parquet(self.log)

@@ -1,16 +1,17 @@
 """The streaming jobs: lake to table, pages to raw records, current products, daily volume, fetch monitor."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.time import iso_to_ts, utc_date
-from larder.operators.latest import newest_first_order
 from larder.plans.feed import page_outcomes
-from larder.plans.models import stg_products
-from larder.schema import RAW_COLUMNS, STG_COLUMNS
+from larder.plans.models import current_products, stg_products
+from larder.schema import RAW_COLUMNS
 from larder.sinks.lake import lake_schema
-from larder.sources.pages import classify_pages, quarantined_pages, unnest_records
-from larder.streaming.common import VersionedTable, folder_stream, run_until_caught_up
+from larder.sources.pages import classify_pages, records_and_rejects
+from larder.streaming.common import BucketedTable, VersionedTable, folder_stream, run_until_caught_up
 
 
 def stream_lake_into_table(
@@ -29,44 +30,44 @@ def stream_lake_into_table(
 
 
 def stream_pages_into_raw(
-    spark: SparkSession, pages: DataFrame, records_root: str, quarantine_root: str, checkpoint_root: str
-) -> DataFrame:
-    """Unnest streamed page bodies into typed records and quarantine unparseable pages.
+    spark: SparkSession, pages: DataFrame, root: str, checkpoint: str
+) -> tuple[DataFrame, DataFrame]:
+    """Unnest streamed page bodies into typed records and quarantine unparseable pages; returns both tables.
 
-    Records and quarantine are two append-only streams with their own
-    checkpoints and exactly-once Parquet sinks; a restart never duplicates a
-    (page_id, record_index).
+    One stream parses each page once and writes both, to ``<root>/rejected=false`` and
+    ``<root>/rejected=true``.  The Parquet sink commits them together, so a restart never
+    repeats a (page_id, record_index).
     """
-    records = unnest_records(classify_pages(pages), "page_id", "run_id", "page")
-    run_until_caught_up(records.writeStream.format("parquet").option("path", records_root), f"{checkpoint_root}/records")
-    quarantine = quarantined_pages(classify_pages(pages))
-    run_until_caught_up(
-        quarantine.writeStream.format("parquet").option("path", quarantine_root), f"{checkpoint_root}/quarantine"
-    )
-    return spark.read.parquet(records_root)
-
-
-def stream_current_products(spark: SparkSession, raw: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    rows = records_and_rejects(classify_pages(pages), "page_id", "run_id", "page")
+    rows = rows.withColumn("rejected", F.col("reason").isNotNull())
+    run_until_caught_up(rows.writeStream.partitionBy("rejected").format("parquet").option("path", root), checkpoint)
+    written = spark.read.schema(rows.schema).parquet(root)
+    records = written.where(~F.col("rejected")).drop("reason", "rejected")
+    return records, written.where("rejected").select("page_id", "run_id", "page", "reason")
+
+
+def stream_current_products(
+    spark: SparkSession,
+    raw: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    publish: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Keep the current-products table up to date as raw rows stream in.
 
-    The newest row per product is a streaming aggregate whose state (one row per
-    product) lives in the checkpoint.  Each micro-batch upserts the products it
-    changed into the table: the previous version minus those products, plus
-    their new rows.  The result does not depend on arrival order or batching.
+    Each micro-batch is merged with the earlier rows of the buckets that it touches, and
+    the newest row of every product stays.  Neither the order of arrival nor a repeated
+    batch changes the result.  ``publish`` gets the whole table after every batch.
     """
-    stg = stg_products(raw)
-    winners = stg.groupBy("product_id").agg(F.min(F.struct(*newest_first_order(STG_COLUMNS[1:]))).alias("_w"))
-    table = VersionedTable(table_root)
-    schema = stg_products(spark.createDataFrame([], raw.schema)).schema
+    table = BucketedTable(table_root, stg_products(spark.createDataFrame([], raw.schema)).schema, "product_id")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("product_id", *[F.col(f"_w.{c}").alias(c) for c in STG_COLUMNS[1:]])
-        previous = table.read(spark, schema)
-        kept = previous.join(changed.select("product_id"), "product_id", "left_anti")
-        table.commit(kept.unionByName(changed), batch_id)
+        table.update(stg_products(batch), current_products)
+        if publish:
+            publish(table.read(spark))
 
-    run_until_caught_up(winners.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return table.read(spark, schema).select(*STG_COLUMNS)
+    run_until_caught_up(raw.writeStream.foreachBatch(upsert), checkpoint)
+    return table.read(spark)
 
 
 def stream_daily_volume(spark: SparkSession, raw: DataFrame, out_root: str, checkpoint_root: str) -> DataFrame:

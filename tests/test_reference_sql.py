@@ -91,6 +91,7 @@ QUERIES = {
     "stream_feed_sessions": streams.stream_feed_sessions_query,
     "stream_feed_outages": streams.stream_feed_outages_query,
     "stream_pages_to_refetch": streams.stream_pages_to_refetch_query,
+    "stream_feed_to_catalog": streams.stream_feed_to_catalog_query,
     "grade_balance_by_day": streams.grade_balance_by_day_query,
     "records_never_loaded": audit.records_never_loaded_query,
     "republish_changed_mart": jobs.republish_changed_mart_query,

@@ -71,3 +71,69 @@ def test_an_unreadable_commit_log_is_an_error(spark, tmp_path):
     (tmp_path / "_log" / "part-0.parquet").write_text("broken")
     with pytest.raises(Exception):
         VersionedTable(str(tmp_path)).latest_path(spark)
+
+
+def test_the_live_catalog_does_not_depend_on_the_arrival_of_pages(spark, tmp_path):
+    import json
+    import uuid
+    from datetime import datetime, timezone
+
+    import pytest
+
+    from larder.operators.quality import Rule
+    from larder.plans.merging import ChecksFailed
+    from larder.streaming.catalog import stream_feed_to_catalog
+
+    # Made up for the test: page bodies with an outdated, a repairable and an unusable record, and one cut off.
+    def page(number, *records):
+        body = json.dumps({"products": [dict(zip(("id", "product_name", "nutriscore_grade", "last_modified_t"), r)) for r in records]})
+        return number, 1, number, datetime(2026, 1, number, tzinfo=timezone.utc), body
+
+    pages = [
+        page(1, ("1", "old", "a", 5), ("2", "only", " B", 5)),
+        page(2, ("1", "new", "a", 9), ("1", "newest, but without a grade", "?", 11), (None, "nameless", "a", 1)),
+        page(3, ("3", "other", None, None)),
+        (4, 1, 4, datetime(2026, 1, 4, tzinfo=timezone.utc), '{"products": [{"id": "4"'),
+    ]
+    schema = "page_id long, run_id long, page int, received_at timestamp, body string"
+    rules = [
+        Rule(1, "dim_products", "product_id", "unique", "error"),
+        Rule(2, "dim_products", "nutriscore_grade", "accepted_values", "error", ("a", "b")),
+    ]
+    for name, order in (("forth", [0, 1, 2, 3]), ("back", [3, 2, 1, 0])):
+        root, marts = f"{tmp_path}/{name}", f"marts_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"CREATE DATABASE {marts} LOCATION '{root}/marts.db'")
+
+        def catch_up(rules=rules):
+            arrived = spark.readStream.schema(schema).parquet(f"{root}/arrived")
+            return stream_feed_to_catalog(spark, arrived, rules, f"{marts}.products", root, f"{root}/checkpoint")
+
+        for i in order:
+            spark.createDataFrame([pages[i]], schema).coalesce(1).write.mode("append").parquet(f"{root}/arrived")
+            catch_up()
+        rows = sorted((r.product_id, r.product_name, r.nutriscore_grade) for r in catch_up().collect())
+        assert rows == [("1", "new", "a"), ("2", "only", "b"), ("3", "other", None)]
+        bad = spark.read.parquet(f"{root}/rows").where("outcome <> 'clean'").collect()
+        assert sorted((r.page_id, *r.reasons) for r in bad) == [(2, "grade not accepted"), (2, "missing id"), (4, "invalid")]
+
+    # A batch that fails an error-level check leaves the published table as it was, and is taken in once it passes.
+    spark.createDataFrame([page(5, ("5", None, "a", 1))], schema).write.mode("append").parquet(f"{root}/arrived")
+    with pytest.raises(Exception, match=ChecksFailed.__name__):
+        catch_up([*rules, Rule(3, "dim_products", "product_name", "not_null", "error")])
+    assert spark.table(f"{marts}.products").count() == 3
+    assert catch_up().count() == 4
+
+
+def test_an_update_writes_only_the_buckets_it_touches(spark, tmp_path):
+    from larder.streaming.common import BucketedTable
+
+    newest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    schema = spark.createDataFrame([], "k long, v long").schema
+    table = BucketedTable(f"{tmp_path}/table", schema, "k", buckets=8)
+    assert table.read(spark).count() == 0
+    table.update(spark.range(100).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("v")), newest)
+    table.update(spark.createDataFrame([(7, 5), (7, 3)], schema), newest)
+    table.update(spark.createDataFrame([], schema), newest)
+    assert {r.k: r.v for r in table.read(spark).collect()} == {k: 5 if k == 7 else 1 for k in range(100)}
+    log = spark.read.parquet(f"{tmp_path}/table/_log").orderBy("version").collect()
+    assert [len(r.buckets) for r in log] == [8, 1]
