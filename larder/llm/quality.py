@@ -2,9 +2,10 @@
 
 Lines fail if they are noise (runs of marks and symbols), navigation (items parted by
 bars or arrows) or boilerplate (short lines with whole stock phrases; single words
-like "cookie" also stand in recipes and stories).  A document is
-rejected if it is short, repeats itself, or loses too much of its text with these
-lines.  Everything is built-in functions, so texts never leave the JVM.
+like "cookie" also stand in recipes and stories).  Boilerplate of any language is found
+in the documents themselves: short lines that begin or end texts which are otherwise
+different.  A document is rejected if it is short, repeats itself, or loses too much of its
+text with these lines.  Everything is built-in functions, so texts never leave the JVM.
 
 Results: words are parted by ASCII white space.  A null or empty text has no words and
 is rejected.  All columns of the documents are kept in a struct, whatever their
@@ -14,10 +15,15 @@ names.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.workspace import new_work_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 #: Several marks in a row, as in "word!!" or "word***".
 NOISE = r"[#*$%&<>=~^]{2,}|[!?]{2,}"
+#: Lines at each end of a text where boilerplate of any language is looked for, and the words it may have.
+EDGE = 5
+SHORT_LINE = 12
 SEPARATOR = r"[|»›•→]"
 #: Names of pages that footers link to.
 FOOTER = r"(terms of (use|service)|terms (and|&) conditions|(privacy|cookie) (policy|notice|settings|preferences))"
@@ -37,7 +43,47 @@ def line_passes(line: Column, most: float) -> Column:
     words = F.regexp_count(line, F.lit(WORD))
     noise = F.regexp_count(line, F.lit(NOISE))
     separators = F.regexp_count(line, F.lit(SEPARATOR))
-    return (noise <= words * most) & (separators <= words * most) & ~((words <= 12) & line.rlike(BOILERPLATE))
+    return (noise <= words * most) & (separators <= words * most) & ~((words <= SHORT_LINE) & line.rlike(BOILERPLATE))
+
+
+def with_words(text: Column) -> Column:
+    """The lines of a text that have a word."""
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+
+
+def longest_line(lines: Column) -> Column:
+    return F.array_max(F.transform(lines, lambda line: F.struct(F.length(line).alias("n"), line.alias("line"))))["line"]
+
+
+def edge_lines(lines: Column) -> Column:
+    """The short ones among a text's first and last lines, without its longest line."""
+    edges = F.concat(F.slice(lines, 1, EDGE), F.slice(F.reverse(lines), 1, EDGE))
+    longest = longest_line(lines)
+    short = lambda line: F.regexp_count(line, F.lit(WORD)) <= SHORT_LINE
+    return F.filter(F.array_distinct(edges), lambda line: (line != longest) & short(line))
+
+
+def line_shape(line: Column) -> Column:
+    """A hash of a line that disregards its numbers and outer white space, so that footers of all years are alike."""
+    return F.xxhash64(F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"\d+", "0"))
+
+
+def widespread_lines(docs: DataFrame, text_col: str = "text", least: int = 10, share: float = 0.0002) -> list[int]:
+    """Shapes of the lines that begin or end many different texts.
+
+    Texts are different if their longest lines begin differently, so copies of a text count
+    as one.  A line is widespread if it stands in at least ``least`` different texts, and
+    makes up ``share`` of all such places.  So there are never more than 1 / ``share``.
+    """
+    lines = docs.select(with_words(F.col(text_col)).alias("lines")).where(F.size("lines") > 1)
+    start = F.xxhash64(F.substring_index(longest_line(F.col("lines")), " ", 5))
+    places = lines.select(start.alias("start"), F.explode(edge_lines(F.col("lines"))).alias("line"))
+    places = places.select("start", line_shape(F.col("line")).alias("shape")).distinct()
+    folder = new_work_dir(docs.sparkSession, "edge-lines")
+    places.groupBy("shape").count().write.parquet(folder)
+    counts = docs.sparkSession.read.parquet(folder)
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [row.shape for row in counts.where(F.col("count") >= max(least, share * total)).collect()]
 
 
 def following(items: Column, by: int = 1) -> Column:
@@ -61,7 +107,7 @@ def rate_quality(
     three that occur twice or more), ``base_failed`` (fewer than ``min_words`` words, or
     more than ``most_repeated`` percent of them repeated), ``clean_text`` (the lines that
     pass, and blank ones), ``lost_share`` (of the words, with the other lines) and ``kept``.  A line fails
-    with more than ``most_noise`` noisy marks or separators per word; a document that
+    if it begins or ends many different texts (:func:`widespread_lines`, a pass over the documents of its own), or with more than ``most_noise`` noisy marks or separators per word; a document that
     loses more than ``most_lost`` of its words is rejected.
     """
     doc = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
@@ -70,7 +116,7 @@ def rate_quality(
         "doc",
         "text",
         F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        with_words(F.col("text")).alias("lines"),
     )
     triples = F.arrays_zip(
         F.col("words").alias("a"), following(F.col("words")).alias("b"), following(F.col("words"), 2).alias("c")
@@ -91,7 +137,13 @@ def rate_quality(
     places = ordered.select("*", F.sort_array(F.array_distinct(F.flatten(equal))).alias("places"))
     # Windows that overlap the next one add only the words before it.
     fresh = F.zip_with("places", following(F.col("places")), lambda a, b: F.least(F.lit(3), F.coalesce(b - a, F.lit(3))))
+    widespread = widespread_lines(docs, text_col)
+    stock = F.filter(edge_lines(F.col("lines")), lambda line: line_shape(line).isin(widespread))
+    places = places.withColumn("stock", F.when(F.size("lines") > 1, stock).otherwise(F.array().cast("array<string>")))
     passing = F.filter(F.split("text", "\n"), lambda line: line_passes(line, most_noise))
+    # Few texts have such lines; only theirs are compared with them.
+    unstocked = F.filter(passing, lambda line: ~F.array_contains("stock", line))
+    passing = F.when(F.size("stock") > 0, unstocked).otherwise(passing)
     measured = places.select(
         "doc",
         F.size("words").cast("long").alias("n_words"),

@@ -262,6 +262,22 @@ def test_quality_cuts_stock_phrases_but_not_their_words(spark):
     assert rated.kept
 
 
+def test_quality_cuts_footers_of_any_language(spark):
+    """Texts and footers made up for the test."""
+    footers = ["Alle Rechte vorbehalten, 2024", "Tous droits réservés", "Todos los derechos reservados"]
+    body = lambda i: " ".join(f"Word{i}x{j} stands{j} here{i}." for j in range(20))
+    texts = [f"{body(i)}\n\nLine {'abcdefghijklmnopqrstuvwxyz'[i % 26] * (1 + i // 26)} ends it.\n{footers[i % 3].replace('2024', str(2000 + i))}" for i in range(36)]
+    # Forty copies of one text: their last line is no footer.
+    texts += [body(99) + "\nSo ended the story."] * 40 + [None, "", "Alle Rechte vorbehalten, 2024"]
+    rows = quality.rate_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    rated = {r.doc.doc_id: r.quality for r in rows}
+    for i in range(36):
+        assert rated[i].clean_text == texts[i].rpartition("\n")[0] and rated[i].kept
+    assert all(rated[i].clean_text == texts[i] for i in range(36, 76))
+    assert rated[78].clean_text == texts[78]
+    assert quality.widespread_lines(spark.createDataFrame([], "text string")) == []
+
+
 def test_mix_targets_and_copies(docs):
     weights = mixing.cyclic_weights(mixing.source_sizes(docs))
     rows = mixing.with_copies(docs, weights).collect()
