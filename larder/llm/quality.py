@@ -24,6 +24,7 @@ NOISE = r"[#*$%&<>=~^]{2,}|[!?]{2,}"
 #: Lines at each end of a text where boilerplate of any language is looked for, and the words it may have.
 EDGE = 5
 SHORT_LINE = 12
+MORE_WORDS = rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{SHORT_LINE}}}[^\x20\x09-\x0D]"
 SEPARATOR = r"[|»›•→]"
 #: Names of pages that footers link to.
 FOOTER = r"(terms of (use|service)|terms (and|&) conditions|(privacy|cookie) (policy|notice|settings|preferences))"
@@ -38,12 +39,17 @@ BOILERPLATE = (
 )
 
 
+def is_short(line: Column) -> Column:
+    """Whether a line has at most :data:`SHORT_LINE` words; no more than these are looked at."""
+    return ~line.rlike(MORE_WORDS)
+
+
 def line_passes(line: Column, most: float) -> Column:
     """Whether a line is text: not noise, navigation or boilerplate."""
     words = F.regexp_count(line, F.lit(WORD))
-    noise = F.regexp_count(line, F.lit(NOISE))
-    separators = F.regexp_count(line, F.lit(SEPARATOR))
-    return (noise <= words * most) & (separators <= words * most) & ~((words <= SHORT_LINE) & line.rlike(BOILERPLATE))
+    # Most lines have no such marks, and then their words need no counting.
+    few = lambda marks: ~line.rlike(marks) | (F.regexp_count(line, F.lit(marks)) <= words * most)
+    return few(NOISE) & few(SEPARATOR) & ~(is_short(line) & line.rlike(BOILERPLATE))
 
 
 def with_words(text: Column) -> Column:
@@ -59,8 +65,7 @@ def edge_lines(lines: Column) -> Column:
     """The short ones among a text's first and last lines, without its longest line."""
     edges = F.concat(F.slice(lines, 1, EDGE), F.slice(F.reverse(lines), 1, EDGE))
     longest = longest_line(lines)
-    short = lambda line: F.regexp_count(line, F.lit(WORD)) <= SHORT_LINE
-    return F.filter(F.array_distinct(edges), lambda line: (line != longest) & short(line))
+    return F.filter(F.array_distinct(F.filter(edges, is_short)), lambda line: line != longest)
 
 
 def line_shape(line: Column) -> Column:
@@ -152,10 +157,11 @@ def rate_quality(
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.aggregate(fresh, F.lit(0), lambda total, n: total + n).cast("long").alias("n_repeat_words"),
         F.array_join(passing, "\n").alias("clean_text"),
+        "text",
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    left = F.regexp_count("clean_text", F.lit(WORD))
+    left = F.when(F.col("clean_text") == F.col("text"), F.col("n_words")).otherwise(F.regexp_count("clean_text", F.lit(WORD)))
     lost = F.when(F.col("n_words") > 0, 1 - left / F.col("n_words")).otherwise(0.0)
     judged = measured.withColumns({"base_failed": failed, "lost_share": lost})
     judged = judged.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= most_lost))
-    return judged.select("doc", F.struct(*(c for c in judged.columns if c != "doc")).alias("quality"))
+    return judged.select("doc", F.struct(*(c for c in judged.columns if c not in ("doc", "text"))).alias("quality"))
