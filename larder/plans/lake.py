@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.time import iso_to_ts, utc_date
+from larder.operators.difference import table_difference
 from larder.schema import RAW_COLUMNS
 from larder.sinks.lake import (
     compact_days,
@@ -75,6 +76,20 @@ def lake_replay_loads_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, root)
 
 
+def rows_replaced_in_lake_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that the lake no longer holds, because a later batch of their day replaced them.
+
+    A lake of every batch is compared with the lake that replays leave; days with one
+    batch are equal and are not compared row by row.  ``n_copies`` counts equal rows.
+    """
+    work = new_work_dir(spark, "lakes")
+    backfill_lake(raw_products(spark, data_dir), f"{work}/all")
+    replay_batches(raw_products(spark, data_dir), f"{work}/kept")
+    lakes = [read_lake(spark, f"{work}/{name}") for name in ("all", "kept")]
+    gone = table_difference(*lakes, F.concat("year", "month", "day"))
+    return gone.select(*(F.col(f"row.{c}") for c in RAW_COLUMNS), (F.col("n_left") - F.col("n_right")).alias("n_copies"))
+
+
 def compact_lake(spark: SparkSession, lake_root: str) -> DataFrame:
     """Compact the fragmented days of a lake folder; return the whole lake."""
     compact_days(spark, lake_root)

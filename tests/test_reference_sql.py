@@ -78,6 +78,7 @@ QUERIES = {
     "lake_backfill_by_day": lake.lake_backfill_by_day_query,
     "lake_range_read": lake.lake_range_read_query,
     "lake_replay_loads": lake.lake_replay_loads_query,
+    "rows_replaced_in_lake": lake.rows_replaced_in_lake_query,
     "extract_and_load": jobs.extract_and_load_query,
     "ingest_to_lake": jobs.ingest_to_lake_query,
     "run_models": jobs.run_models_query,
