@@ -396,6 +396,13 @@ def all_nearest(points, query, k):
     return np.lexsort((np.arange(len(points)), -scores))[:k].tolist()
 
 
+def test_no_near_vector_is_missed_among_many_components(spark):
+    points = np.random.default_rng(8).normal(size=(2000, 256))
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id < 20"), k=10).orderBy("rank").collect()
+    assert all([r.vec_id for r in found if r.query_id == i] == all_nearest(points, i, 10) for i in range(20))
+
+
 def test_repeated_vectors_take_one_place_among_the_nearest(spark):
     points = np.random.default_rng(6).normal(size=(80, 8))
     rows = [(i, x.tolist()) for i, x in enumerate(points)] * 3
