@@ -1,25 +1,22 @@
 """Exact near-duplicate text search: every pair of texts within an edit-similarity threshold.
 
-Similarity is ``1 - levenshtein(a, b) / length of the longer text``.  Pairs are
-found with a q-gram prefix filter, which never misses a qualifying pair:
-
-- Each text is cut into overlapping character q-grams.  One edit destroys at
-  most q of a text's gram occurrences, so it removes at most q of its
-  distinct grams: two texts within ``k`` edits share at least
-  ``distinct grams - q * k`` distinct grams.
-- Grams are ordered rarest first over the whole input.  Two texts sharing
-  that many grams must share one of the first ``q * k + 1`` grams of each
-  (their prefixes), so only texts with a common prefix gram, and a length
-  the threshold allows, are compared.
-- Candidates are verified with Spark's bounded Levenshtein distance.
-
-Identical texts are expected to be merged by the caller, so a text repeated on
-many rows is one row here.  Everything is built from Spark expressions, joins
-and one window over each text's own grams; rare prefix grams keep the join
-groups small.
+Similarity is ``1 - levenshtein(a, b) / length of the longer text``.  Candidates are
+found by pieces that the edits must leave whole, which never misses a qualifying pair:
+
+- The longer text, which may take ``k`` edits, is cut into at least ``k + 1`` pieces of
+  equal size.  An edit spoils one piece at most, so all but ``k`` of them occur in the
+  shorter text, moved by at most ``k`` places.
+- Pieces are numbered from 0.  For some whole piece ``i`` up to ``k``, at most ``i`` edits
+  come before it and at most ``k - i`` after it, which bounds how far it has moved.
+- Candidates must also share enough character q-grams: an edit removes at most q distinct
+  ones.  What is left is verified with Spark's bounded Levenshtein distance.
+
+A text has no more pieces and windows than a few times its length, and the texts
+themselves are only joined to the candidates, so long texts stay cheap.  Identical texts
+are expected to be merged by the caller, so a text repeated on many rows is one row here.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.workspace import checkpoint_root
@@ -45,92 +42,91 @@ def gram_tokens(text: Column, q: int = GRAM) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, q)))
 
 
-def _prefix_tokens(texts: DataFrame, key: str, min_similarity: float, q: int) -> DataFrame:
-    """(key, length, token) for the rarest ``q * k + 1`` grams of each text, plus whether the filter holds.
+def piece_size(length: Column, min_similarity: float) -> Column:
+    """Size of the pieces of a text of ``length``: the largest that gives one more than its edits."""
+    return F.floor(length / (edit_budget(length, min_similarity) + 1)).cast("int")
 
-    ``filterable`` is false when a text is so short for its edit budget that a
-    qualifying partner may share no gram at all; such a text keeps all grams.
-    """
-    budget = edit_budget(longest_partner(F.col("length"), min_similarity), min_similarity)
-    n_grams = F.size("tokens")
-    grams = texts.select(F.col(key).alias("key"), F.length(key).alias("length"), gram_tokens(F.col(key), q).alias("tokens"))
-    base = grams.select(
-        "key",
-        "length",
-        F.least(n_grams, budget * q + 1).alias("prefix"),
-        (n_grams - budget * q >= 1).alias("filterable"),
-        F.explode("tokens").alias("token"),
-    )
-    frequency = base.groupBy("token").agg(F.count(F.lit(1)).alias("frequency"))
-    order = Window.partitionBy("key").orderBy("frequency", "token")
-    return (
-        base.join(frequency, "token")
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= F.col("prefix"))
-        .select("key", "length", "filterable", "token")
+
+def _pieces(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The pieces of every text that may take an edit, and how many of them a partner must hold."""
+    sized = texts.select(
+        "id", "text", "length",
+        edit_budget(F.col("length"), min_similarity).alias("budget"),
+        piece_size(F.col("length"), min_similarity).alias("size"),
+    ).where("budget > 0")
+    starts = F.sequence(F.lit(0), F.floor(F.col("length") / F.col("size")).cast("int") - 1)
+    cut = F.transform(starts, lambda i: F.substring(F.col("text"), i * F.col("size") + 1, F.col("size")))
+    return sized.select(
+        F.col("id").alias("id_a"),
+        F.col("length").alias("length_a"),
+        "budget",
+        "size",
+        (F.size(starts) - F.col("budget")).alias("needed"),
+        F.posexplode(cut).alias("number", "piece"),
     )
 
 
-def _partner_lengths(length: Column, min_similarity: float) -> Column:
-    """Lengths a partner at least as long may have."""
-    return F.explode(F.sequence(length, F.greatest(length, longest_partner(length, min_similarity))))
+def _windows(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Every part of a text that has the size of the pieces of a partner at least as long."""
+    longest = F.greatest("length", longest_partner(F.col("length"), min_similarity))
+    partners = F.filter(F.sequence("length", longest), lambda n: edit_budget(n, min_similarity) > 0)
+    sizes = F.array_distinct(F.transform(partners, lambda n: piece_size(n, min_similarity)))
+    sized = texts.select("id", "text", "length", F.explode(sizes).alias("size"))
+    starts = F.sequence(F.lit(1), F.greatest(F.col("length") - F.col("size") + 1, F.lit(1)))
+    parts = F.transform(starts, lambda i: F.substring(F.col("text"), i, F.col("size")))
+    return sized.select(
+        F.col("id").alias("id_b"), F.col("length").alias("length_b"), F.posexplode(parts).alias("at", "piece")
+    )
 
 
-def candidate_pairs(texts: DataFrame, key: str, min_similarity: float, q: int = GRAM) -> DataFrame:
-    """Distinct (short, long) pairs that the prefix and length filters cannot rule out."""
-    # The prefixes feed three joins; checkpointing computes them once and keeps the lineage short.
-    checkpoint_root(texts.sparkSession)
-    prefixes = _prefix_tokens(texts, key, min_similarity, q).checkpoint(eager=True)
-    probe = prefixes.select(
-        F.col("key").alias("key_a"),
-        F.col("length").alias("length_a"),
-        "token",
-        _partner_lengths(F.col("length"), min_similarity).alias("length"),
+def candidate_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Distinct (id_a, id_b) of texts (``id``, ``text``, ``length``) that share enough pieces; a is the longer one."""
+    moved = F.col("at") - F.col("number") * F.col("size")
+    longer_by = F.col("length_a") - F.col("length_b")
+    in_place = (
+        (F.col("number") <= F.col("budget"))
+        & (F.abs(moved) <= F.col("number"))
+        & (F.abs(moved + longer_by) <= F.col("budget") - F.col("number"))
     )
-    index = prefixes.select(F.col("key").alias("key_b"), "length", "token")
-    by_token = probe.join(index, ["token", "length"])
-
-    # Texts too short for the gram bound are compared with every other such text of an allowed length.
-    short = prefixes.where(~F.col("filterable")).select("key", "length").distinct()
-    short_probe = short.select(
-        F.col("key").alias("key_a"),
-        F.col("length").alias("length_a"),
-        _partner_lengths(F.col("length"), min_similarity).alias("length"),
+    once = (longer_by > 0) | ((longer_by == 0) & (F.col("id_a") > F.col("id_b")))
+    held = _pieces(texts, min_similarity).join(_windows(texts, min_similarity), "piece").where(
+        once & (longer_by <= F.col("budget")) & (F.abs(moved) <= F.col("budget")) & (in_place | (F.col("needed") > 1))
     )
-    by_length = short_probe.join(short.select(F.col("key").alias("key_b"), "length"), "length")
-
-    pairs = by_token.select("key_a", "key_b", "length_a", "length").unionByName(
-        by_length.select("key_a", "key_b", "length_a", "length")
+    pairs = held.groupBy("id_a", "id_b").agg(
+        F.count("*").alias("held"), F.max("needed").alias("needed"), F.max(in_place).alias("in_place")
     )
-    ordered = (F.col("length_a") < F.col("length")) | (F.col("key_a") < F.col("key_b"))
-    return pairs.where(ordered).select("key_a", "key_b").distinct()
+    return pairs.where("in_place AND held >= needed").select("id_a", "id_b")
 
 
 def near_duplicates(texts: DataFrame, key: str, min_similarity: float, q: int = GRAM) -> DataFrame:
     """All pairs (key_a < key_b) of distinct texts with similarity at least ``min_similarity``.
 
-    Candidates first pass the full gram-count bound (sharing at least
-    ``distinct grams - q * k`` grams, on both sides), which is cheap next to
-    the edit distance that decides.
+    Candidates first pass the gram-count bound (sharing at least ``distinct grams - q * k``
+    grams, on both sides), which is cheap next to the edit distance that decides.
     """
     if not 0.0 < min_similarity <= 1.0:
         raise ValueError("min_similarity must be in (0, 1]")
-    distinct = texts.select(key).distinct()
-    pairs = candidate_pairs(distinct, key, min_similarity, q)
-    grams = distinct.select(F.col(key).alias("key"), gram_tokens(F.col(key), q).alias("grams"))
-    with_grams = pairs.join(grams.withColumnsRenamed({"key": "key_a", "grams": "grams_a"}), "key_a").join(
-        grams.withColumnsRenamed({"key": "key_b", "grams": "grams_b"}), "key_b"
-    )
-    longest = F.greatest(F.length("key_a"), F.length("key_b"))
+    spark = texts.sparkSession
+    checkpoint_root(spark)
+    # Few bytes of text give many pieces, so the texts are dealt to all tasks, however small they are.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = texts.select(F.col(key).alias("text")).where(F.length(key) > 0).distinct().repartition(tasks, "text")
+    # The numbers stand for the texts in several joins, so they are fixed once.
+    numbered = distinct.select(F.monotonically_increasing_id().alias("id"), "text", F.length("text").alias("length"))
+    numbered = numbered.checkpoint(eager=True)
+    grams = numbered.select("id", "text", gram_tokens(F.col("text"), q).alias("grams"))
+    a, b = (grams.withColumnsRenamed({c: f"{c}_{x}" for c in grams.columns}) for x in "ab")
+    pairs = candidate_pairs(numbered, min_similarity).join(a, "id_a").join(b, "id_b")
+    longest = F.length("text_a")
     budget = edit_budget(longest, min_similarity)
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     needed = F.greatest(F.size("grams_a"), F.size("grams_b")) - budget * q
     # The distance is only computed where the gram bound holds (-1 otherwise, as when it exceeds the budget).
-    distance = F.when(shared >= needed, F.call_function("levenshtein", F.col("key_a"), F.col("key_b"), budget))
-    verified = with_grams.withColumn("distance", F.coalesce(distance, F.lit(-1))).where(F.col("distance") >= 0)
+    distance = F.when(shared >= needed, F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), budget))
+    verified = pairs.withColumn("distance", F.coalesce(distance, F.lit(-1))).where(F.col("distance") >= 0)
     similarity = F.lit(1.0) - F.col("distance") / longest
     return verified.select(
-        F.least("key_a", "key_b").alias("key_a"),
-        F.greatest("key_a", "key_b").alias("key_b"),
+        F.least("text_a", "text_b").alias("key_a"),
+        F.greatest("text_a", "text_b").alias("key_b"),
         similarity.alias("similarity"),
     ).where(F.col("similarity") >= min_similarity)

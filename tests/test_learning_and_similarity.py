@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from larder.operators.similarity import near_duplicates
+from larder.operators.similarity import candidate_pairs, near_duplicates
 from larder.plans.prediction import (
     HASH_FEATURES,
     grade_features,
@@ -69,6 +69,18 @@ def test_near_duplicates_equal_all_pairs_by_brute_force(spark):
         assert all(abs(got[p] - expected[p]) < 1e-9 for p in expected)
 
 
+def test_long_texts_of_the_same_syllables_are_compared_only_if_they_nearly_agree(spark):
+    """The long names are made up for the test."""
+    rng = random.Random(5)
+    syllables = [a + b for a in "bdfgklmnprstvz" for b in "aeiou"]
+    texts = ["".join(rng.choice(syllables) for _ in range(rng.randint(300, 330))) for _ in range(60)]
+    texts.append(texts[0][:200] + "xyz" + texts[0][240:])
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn("length", F.length("text"))
+    assert {frozenset(r) for r in candidate_pairs(df, 0.85).collect()} == {frozenset((0, 60))}
+    (pair,) = near_duplicates(df, "text", 0.85).collect()
+    assert {pair.key_a, pair.key_b} == {texts[0], texts[60]}
+
+
 def test_near_duplicate_names_on_the_catalog_are_true_pairs(spark):
     rows = near_duplicate_names_query(spark, data_dir("odd")).collect()
     assert rows
