@@ -79,6 +79,24 @@ def test_versions_match_brute_force_with_interleaved_values(spark):
         assert sorted(actual) == sorted(brute_versions(rows))
 
 
+def test_versions_keep_ties_and_missing_order_fields_in_order(spark):
+    rng = random.Random(3)
+    rows = {(k, rng.choice([1, 2]), rng.choice([None, 1, 2]), rng.randint(0, 9)) for k in "abcdef" for _ in range(12)}
+    rows = [(k, e, o, tie, rng.choice("xy")) for k, e, o, tie in rows]
+    df = spark.createDataFrame(rows, "k string, e int, o int, tie int, t string")
+    got = versions(df, "k", "e", [F.col("o"), F.col("tie")], ["t"])
+    actual = [(r.k, r.version, r.t, r.valid_from, r.valid_to, r.is_current) for r in got.collect()]
+    assert sorted(actual, key=str) == sorted(brute_versions([(k, e, (o or 0, tie), t) for k, e, o, tie, t in rows]), key=str)
+
+
+def test_versions_read_rows_again_only_where_values_interleave(spark):
+    rows = spark.range(1000).selectExpr("concat('p', id % 50) AS k", "id % 3 AS e", "id AS o", "string(id % 50) AS t")
+    plan = versions(rows, "k", "e", [F.col("o")], ["t"])._jdf.queryExecution().executedPlan().toString()
+    assert "Range (" not in plan and "SortAggregate" not in plan
+    interleaved = rows.withColumn("t", F.when(F.col("k") == "p7", F.col("o").cast("string")).otherwise("t"))
+    assert versions(interleaved, "k", "e", [F.lit(1), F.col("o")], ["t"]).where("k = 'p7'").count() == 20
+
+
 def test_grade_changes_follow_versions(spark):
     history = product_history(stg_products(raw_products(spark, data_dir("odd"))))
     changes = grade_changes(history)
