@@ -130,14 +130,16 @@ def row_issues(raw: DataFrame) -> DataFrame:
 def write_quarantine(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Write the clean rows and the quarantined rows with their reasons as two tables; returns both, read back.
 
-    Each row is marked and written once, to ``<root>/quarantined=false`` or
-    ``<root>/quarantined=true``.
+    The tables are ``<root>/clean`` and ``<root>/quarantined``.  Each is written straight
+    from a scan of its own: a single write into two partitions would have to sort every
+    task's rows first.
     """
-    marked = row_issues(raw).withColumn("quarantined", F.size("reasons") > 0)
-    marked.write.partitionBy("quarantined").parquet(root)
-    written = raw.sparkSession.read.schema(marked.schema).parquet(root)
-    clean = written.where(~F.col("quarantined")).select(*RAW_COLUMNS)
-    return clean, written.where("quarantined").select(*RAW_COLUMNS, "reasons")
+    marked, spark = row_issues(raw), raw.sparkSession
+    failed = F.size("reasons") > 0
+    tables = {"clean": marked.where(~failed).select(*RAW_COLUMNS), "quarantined": marked.where(failed)}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{root}/{name}")
+    return tuple(spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name, rows in tables.items())
 
 
 def quarantine_invalid_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:

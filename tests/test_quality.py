@@ -49,5 +49,7 @@ def test_clean_and_quarantined_rows_are_the_whole_input(spark, tmp_path):
     together = clean.unionByName(quarantined.drop("reasons"))
     assert_same_rows(spark_rows(together), spark_rows(raw), "clean and quarantined rows")
     assert quarantined.where("size(reasons) = 0").isEmpty() and clean.where("id IS NULL").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/split/clean").columns == raw.columns
+    assert spark.read.parquet(f"{tmp_path}/split/quarantined").columns == [*raw.columns, "reasons"]
     for rows in write_quarantine(raw.limit(0), f"{tmp_path}/none"):
         assert rows.isEmpty()
