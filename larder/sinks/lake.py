@@ -86,9 +86,9 @@ def fragmented_days(spark: SparkSession, root: str, small_bytes: int) -> DataFra
 def compact_days(spark: SparkSession, root: str, small_bytes: int = SMALL_FILE_BYTES) -> str | None:
     """Rewrite the days that lie in many small files into fewer, larger ones, in their own folders.
 
-    These days are first copied to a work folder, so no row is lost if the job ends while
-    it replaces them.  Each day's folder is replaced as a whole, by complete files.
-    Other days are not touched.  Returns the copy's folder, which may be deleted
+    These days are first copied as they are to a work folder, so no row is lost if the job
+    ends while it replaces them; rows are gathered by day only on their way back.  Each
+    day's folder is replaced as a whole, by complete files.  Other days are not touched.  Returns the copy's folder, which may be deleted
     afterwards, or None if no day needed it.
     """
     schema = [field for field in lake_schema() if field.name in LAKE_PARTITION_COLUMNS]
@@ -97,6 +97,6 @@ def compact_days(spark: SparkSession, root: str, small_bytes: int = SMALL_FILE_B
     if days.isEmpty():
         return None
     copy = new_work_dir(spark, "lake-copy")
-    write_days(read_lake(spark, root).join(F.broadcast(days), list(LAKE_PARTITION_COLUMNS), "left_semi"), copy)
-    write_days(read_lake(spark, copy), root)
+    read_lake(spark, root).join(F.broadcast(days), list(LAKE_PARTITION_COLUMNS), "left_semi").write.parquet(copy)
+    write_days(spark.read.schema(lake_schema()).parquet(copy), root)
     return copy

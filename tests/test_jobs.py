@@ -18,7 +18,7 @@ from larder.plans.lake import compact_lake
 from larder.plans.models import dim_products
 from larder.schema import RAW_SCHEMA
 from larder.sources.feed import Answer, FeedSource
-from larder.sinks.lake import day_dir, read_lake, write_days
+from larder.sinks.lake import compact_days, day_dir, read_lake, write_days
 from larder.sinks.tables import SchemaMismatch, append_rows, publish_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -225,6 +225,16 @@ def test_compacted_days_keep_their_place(spark):
     assert read_lake(spark, root).groupBy("day").count().orderBy("day").collect() == [("05", 1), ("06", 20)]
 
 
+def test_compaction_gathers_rows_by_day_only_once(spark):
+    root = fresh_dir() + "/lake"
+    lake = spark.createDataFrame([raw_row(str(i)) + ("2026", "01", "05") for i in range(20)], read_lake(spark, fresh_dir()).schema)
+    lake.repartition(4).write.partitionBy("year", "month", "day").parquet(root)
+    copy = compact_days(spark, root)
+    # The copy that guards against a broken-off job is not parted by day.
+    assert not [name for name in os.listdir(copy.removeprefix("file:")) if name.startswith("year=")]
+    assert sorted(spark.read.schema(lake.schema).parquet(copy).collect()) == sorted(read_lake(spark, root).collect()) == sorted(lake.collect())
+
+
 class CountedFeed(FeedSource):
     """Serves three made-up products a page and notes every request in a file."""
 
