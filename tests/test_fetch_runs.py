@@ -6,8 +6,9 @@ from datetime import datetime, timezone
 
 from pyspark import cloudpickle
 
+from larder.jobs import fetch
 from larder.jobs.fetch import fetch_land_load, fetch_runs, loaded_rows
-from larder.sinks.lake import read_lake
+from larder.sinks.lake import read_lake, write_days
 from larder.sources.feed import Answer, Requests
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,6 +61,24 @@ def test_each_run_succeeds_or_fails_alone(spark, tmp_path):
     assert {r.id.split("-")[0] for r in read_lake(spark, f"{tmp_path}/lake").collect()} == {"2", "5"}
 
 
+def test_many_batches_of_one_day_take_no_more_steps_than_few(spark, tmp_path, monkeypatch):
+    """The runs are made up for the test; every write to the lake is counted."""
+    writes = []
+    monkeypatch.setattr(fetch, "write_days", lambda rows, root: (writes.append(root), write_days(rows, root)))
+
+    def requests_of_one_day(run):
+        at = datetime(2026, 1, 3, 10, run["run_id"], tzinfo=timezone.utc)
+        answer = lambda url, headers, timeout_s: Answer(200, body(run["run_id"], 1), received_at=at)
+        return Requests("http://feed.invalid", transport=answer, sleep=lambda s: None)
+
+    runs = spark.createDataFrame([(run, 1, 100, "id", None, "products") for run in (1, 2, 5, 8, 9)], RUNS)
+    lake = f"{tmp_path}/lake"
+    report = fetch_land_load(spark, runs, requests_of_one_day, lake, "busy_day_raw", f"{tmp_path}/raw.db").collect()
+    assert all(r.failure is None and r.fetched == r.written == r.loaded > 0 for r in report) and len(report) == 5
+    assert {r.id.split("-")[0] for r in read_lake(spark, lake).collect()} == {"9"}
+    assert len(writes) == 2
+
+
 def test_pages_of_a_run_come_with_their_attempts(spark):
     runs = spark.createDataFrame([(1, 2, 100, "id", "nightly", "products"), (4, 2, 100, "id", None, "products")], RUNS)
     rows = [(r.run_id, r.page, r.attempts, r.failure) for r in fetch_runs(runs, requests_of).collect()]
