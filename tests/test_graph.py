@@ -42,6 +42,16 @@ def test_components_match_union_find(spark):
     assert {r.node: r.component for r in got.collect()} == union_find(nodes, links)
 
 
+def test_rounds_over_a_small_graph_write_few_files(spark):
+    links = spark.createDataFrame([(i, i // 2) for i in range(40)], "node long, hub long")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        assert connected_components(links.select("node"), links).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset(setting)
+
+
 def brute_depths(nodes, edges, roots):
     depth = {r: 0 for r in roots}
     frontier = list(roots)
